@@ -234,8 +234,11 @@ def accepted(checked: DataFrame) -> DataFrame:
     h = F.col("hits")
     in_v = F.col("in_doc")
     payment = [F.coalesce(J.get(in_v, path), F.lit("")).alias(name) for name, path in PAYMENT_FIELDS]
+    key = F.concat_ws(":", F.col("batch_id").cast("string"), F.col("record_index").cast("string"))
+    if "result_key" in checked.columns:
+        key = F.coalesce(F.col("result_key"), key)
     return checked.filter(F.col("error_code").isNull()).select(
-        F.concat_ws(":", F.col("batch_id").cast("string"), F.col("record_index").cast("string")).alias("result_id"),
+        key.alias("result_id"),
         F.to_date("output_timestamp").alias("date"),
         "corr_id",
         "input_timestamp",

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vigil.session import configure
+
 RAW_TABLES = (
     "payment_messages",
     "screening_responses",
@@ -22,7 +24,13 @@ RAW_TABLES = (
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one landed table, `<root>/<name>.parquet`."""
+    """Read one landed table, `<root>/<name>.parquet`.
+
+    Also applies the session settings the jobs depend on (UTC time zone,
+    ANSI casts, last-wins duplicate JSON keys), so a job gives the same
+    answer in any session.
+    """
+    configure(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
