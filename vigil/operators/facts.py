@@ -1,9 +1,13 @@
 """Stored fact tables: results, hits, matches and dead letters.
 
-Facts are Parquet partitioned by day and batch id. Writing an ingest uses
-dynamic partition overwrite, so writing the same batch again replaces
-exactly its partitions: a retried or resubmitted batch converges instead of
-duplicating. Children are written before parents (matches, hits, results)
+Facts are Parquet partitioned by day and by a bucket of batch ids (1,000
+batch ids per bucket, so a day holds a few large files rather than one
+small file per batch). Writing an ingest uses dynamic partition overwrite,
+so ingesting the landed batches again replaces exactly the (day, bucket)
+partitions they produce: a retried or resubmitted batch converges instead
+of duplicating. A writer must therefore be given every batch of each
+bucket it touches, which ingest from the landed batch table always is.
+Stream micro-batches are partitioned by their own batch id instead. Children are written before parents (matches, hits, results)
 so a reader never sees a result whose hits are still missing once the
 write has finished. Reports read with a filter on `date`, which prunes
 partitions before any file is opened.
@@ -14,8 +18,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FACT_TABLES = ("matches", "hits", "results")
+BATCHES_PER_BUCKET = 1000
+BATCH_PARTITIONS = ("date", "batch_bucket")
+STREAM_PARTITIONS = ("date", "batch_id")
 
 
 @dataclass
@@ -28,11 +36,20 @@ class Facts:
         return {"results": self.results, "hits": self.hits, "matches": self.matches}
 
 
-def write_facts(facts: Facts, root: str, partition_by=("date", "batch_id")) -> None:
+def with_bucket(df: DataFrame) -> DataFrame:
+    if "batch_bucket" in df.columns:
+        return df
+    return df.withColumn("batch_bucket", F.floor(F.col("batch_id") / F.lit(BATCHES_PER_BUCKET)).cast("bigint"))
+
+
+def write_facts(facts: Facts, root: str, partition_by=BATCH_PARTITIONS) -> None:
     """Write matches, then hits, then results under root, replacing the partitions written."""
     tables = facts.tables()
     for name in FACT_TABLES:
-        (tables[name].write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        df = with_bucket(tables[name]) if "batch_bucket" in partition_by else tables[name]
+        # One task per output partition: one file per (day, bucket) instead of one per task and day.
+        df = df.repartition(*partition_by)
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(f"{root}/{name}"))
 
 
@@ -46,12 +63,12 @@ def read_facts(spark: SparkSession, root: str) -> Facts:
     return Facts(*(spark.read.parquet(f"{root}/{name}") for name in ("results", "hits", "matches")))
 
 
-def rewrite_days(df: DataFrame, path: str, partition_by=("date", "batch_id")) -> None:
+def rewrite_days(df: DataFrame, path: str, partition_by=BATCH_PARTITIONS) -> None:
     """Replace the day partitions that df holds rows for, under a table it may have been read from.
 
     The new content is checkpointed to the shared checkpoint folder first,
     which cuts its lineage to the files about to be replaced.
     """
-    fixed = df.checkpoint(eager=True)
+    fixed = (with_bucket(df) if "batch_bucket" in partition_by else df).checkpoint(eager=True)
     (fixed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
      .parquet(path))

@@ -58,6 +58,18 @@ MISSING_VALUE = "23502"
 BATCH_INVALID = "BATCH_INVALID"
 
 
+def rows_where(df: DataFrame, cond: Column) -> DataFrame:
+    """Rows of df where cond holds, selected by a generator rather than a filter.
+
+    A filter would be pushed below the projection that parses the JSON and
+    would inline that parsing into its predicate, once per reference. A
+    generator keeps the parsed columns as computed attributes, so each
+    document is parsed once.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.when(F.coalesce(cond, F.lit(False)), F.array(row))))
+
+
 def latest_batches(batches: DataFrame) -> DataFrame:
     """One row per batch id: the copy with the latest received_at.
 
@@ -83,7 +95,7 @@ def parse_batches(batches: DataFrame) -> DataFrame:
 
 def refused_batches(parsed: DataFrame) -> DataFrame:
     """Dead-letter rows for refused batches, one per batch."""
-    return parsed.filter(~F.col("valid")).select(
+    return rows_where(parsed, ~F.col("valid")).select(
         "batch_id",
         F.lit(0).alias("record_index"),
         F.col("received_at"),
@@ -99,8 +111,8 @@ def refused_batches(parsed: DataFrame) -> DataFrame:
 
 def unpack(parsed: DataFrame) -> DataFrame:
     """One row per envelope of each valid batch, with its fields as text and typed."""
-    env = parsed.filter("valid").select(
-        "batch_id", "received_at", F.posexplode("records").alias("pos", "e")
+    env = parsed.select(
+        "batch_id", "received_at", F.posexplode(F.when(F.col("valid"), F.col("records"))).alias("pos", "e")
     )
     e = F.col("e")
     text = {name: J.get(e, f"$.{name}") for name in REQUIRED_FIELDS}
@@ -207,7 +219,7 @@ def check(envelopes: DataFrame) -> DataFrame:
 
 def dead_letters(checked: DataFrame) -> DataFrame:
     """Rejected envelopes, kept whole with code, message and correlation id."""
-    return checked.filter(F.col("error_code").isNotNull()).select(
+    return rows_where(checked, F.col("error_code").isNotNull()).select(
         "batch_id",
         "record_index",
         "received_at",
@@ -237,7 +249,7 @@ def accepted(checked: DataFrame) -> DataFrame:
     key = F.concat_ws(":", F.col("batch_id").cast("string"), F.col("record_index").cast("string"))
     if "result_key" in checked.columns:
         key = F.coalesce(F.col("result_key"), key)
-    return checked.filter(F.col("error_code").isNull()).select(
+    return rows_where(checked, F.col("error_code").isNull()).select(
         key.alias("result_id"),
         F.to_date("output_timestamp").alias("date"),
         "corr_id",
@@ -330,15 +342,34 @@ def batch_summary(parsed: DataFrame, checked: DataFrame) -> DataFrame:
     )
 
 
+def parse_parallelism(spark) -> int:
+    """Tasks for the parsing stage: JSON parsing is CPU-bound, so use every core.
+
+    The de-duplicated batches are small in bytes, and adaptive execution
+    would otherwise pack them into a few tasks by size alone.
+    """
+    return max(spark.sparkContext.defaultParallelism * 2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 class Ingest:
     """The staged DataFrames of one ingest over a set of batches."""
 
     def __init__(self, batches: DataFrame):
-        self.parsed = parse_batches(latest_batches(batches))
+        spread = latest_batches(batches).repartition(parse_parallelism(batches.sparkSession), "batch_id")
+        self.parsed = parse_batches(spread)
         self.envelopes = unpack(self.parsed)
         self.checked = check(self.envelopes)
         self.accepted = accepted(self.checked)
 
+    def persist(self) -> "Ingest":
+        """Keep the checked envelopes for several writes; each is parsed once."""
+        self.checked = self.checked.persist()
+        self.accepted = accepted(self.checked)
+        return self
+
+    def unpersist(self) -> None:
+        self.checked.unpersist()
+
     @property
     def results(self) -> DataFrame:
         return results_of(self.accepted)

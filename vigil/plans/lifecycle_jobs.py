@@ -27,10 +27,13 @@ from vigil.sources import tables
 
 def ingest_to(spark: SparkSession, root: str, out_dir: str) -> I.Ingest:
     """Ingest every batch under root into out_dir: facts, dead letters and the batch summary."""
-    ing = ingest(spark, root)
-    write_facts(Facts(ing.results, ing.hits, ing.matches), f"{out_dir}/facts")
-    write_dead_letters(ing.dead_letters, f"{out_dir}/facts")
-    ing.summary.write.mode("overwrite").parquet(f"{out_dir}/batch_summary")
+    ing = ingest(spark, root).persist()
+    try:
+        write_facts(Facts(ing.results, ing.hits, ing.matches), f"{out_dir}/facts")
+        write_dead_letters(ing.dead_letters, f"{out_dir}/facts")
+        ing.summary.write.mode("overwrite").parquet(f"{out_dir}/batch_summary")
+    finally:
+        ing.unpersist()
     return ing
 
 
