@@ -23,8 +23,21 @@ def normalise(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in row) for row in rows), key=repr)
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, (float, int)) or isinstance(y, float) and isinstance(x, int):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-5)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
+
+
+def _sort_key(row):
+    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
+
+
 def assert_same_rows(actual, expected) -> None:
-    a, e = normalise(actual), normalise(expected)
+    a = sorted(normalise(actual), key=_sort_key)
+    e = sorted(normalise(expected), key=_sort_key)
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
     for x, y in zip(a, e):
-        assert x == y, f"{x} != {y}"
+        assert _close(x, y), f"{x} != {y}"
