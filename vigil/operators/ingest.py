@@ -1,7 +1,9 @@
 """Ingest of JSON envelope batches into results, hits, matches and dead letters.
 
 A batch is one JSON array of envelopes, each pairing a payment message with
-its screening response. Every envelope is parsed once into VARIANT, checked
+its screening response. The envelope layer is read as text (so rejected
+payloads keep their original key order), each embedded document is parsed
+once into VARIANT, and every envelope is checked
 in a fixed order, and either accepted whole (one results row, its hits and
 their matches) or rejected whole into the dead letters. Acceptance is
 decided before any explode, so a record is all or nothing, and the work is a
@@ -80,17 +82,26 @@ def latest_batches(batches: DataFrame) -> DataFrame:
     return batches.groupBy("batch_id").agg(latest).select("batch_id", "latest.received_at", "latest.body")
 
 
+# The envelope fields as text: strings unquoted, objects and arrays as their
+# JSON text in the original key order, JSON null and missing keys as NULL.
+ENVELOPE_TEXT = (
+    "struct<input_timestamp:string,output_timestamp:string,input_json:string,output_json:string,"
+    "input_kafka_partition:string,input_kafka_offset:string,input_kafka_headers:string,output_kafka_headers:string>"
+)
+
+
 def parse_batches(batches: DataFrame) -> DataFrame:
-    """Batch-level parse: body as VARIANT array and whether the batch is valid.
+    """Batch-level parse: the array elements as JSON text and whether the batch is valid.
 
-    Valid: the body parses as a non-empty JSON array whose first element has
-    a non-null input_timestamp.
+    Valid: the body is a non-empty JSON array whose first element has a
+    non-null input_timestamp.
     """
-    doc = J.parse(F.col("body"))
-    arr = J.array_at(doc, "$")
-    first_ts = J.get(F.get(arr, 0), "$.input_timestamp")
-    valid = F.coalesce(arr.isNotNull() & (F.size(arr) > 0) & first_ts.isNotNull(), F.lit(False))
-    return batches.select("batch_id", "received_at", "body", arr.alias("records"), valid.alias("valid"))
+    records = F.from_json(F.col("body"), "array<string>")
+    first_ts = F.from_json(F.get(records, 0), ENVELOPE_TEXT)["input_timestamp"]
+    is_array = F.ltrim(F.col("body")).startswith("[")
+    valid = F.coalesce(is_array & records.isNotNull() & (F.size(records) > 0) & first_ts.isNotNull(), F.lit(False))
+    staged = batches.select("batch_id", "received_at", "body", records.alias("records"))
+    return staged.select("*", valid.alias("valid"))
 
 
 def refused_batches(parsed: DataFrame) -> DataFrame:
@@ -112,12 +123,11 @@ def refused_batches(parsed: DataFrame) -> DataFrame:
 def unpack(parsed: DataFrame) -> DataFrame:
     """One row per envelope of each valid batch, with its fields as text and typed."""
     env = parsed.select(
-        "batch_id", "received_at", F.posexplode(F.when(F.col("valid"), F.col("records"))).alias("pos", "e")
-    )
+        "batch_id", "received_at", F.posexplode(F.when(F.col("valid"), F.col("records"))).alias("pos", "text")
+    ).select("batch_id", "received_at", "pos", F.from_json("text", ENVELOPE_TEXT).alias("e"))
     e = F.col("e")
-    text = {name: J.get(e, f"$.{name}") for name in REQUIRED_FIELDS}
-    part_text = J.get(e, "$.input_kafka_partition")
-    off_text = J.get(e, "$.input_kafka_offset")
+    part_text = e["input_kafka_partition"]
+    off_text = e["input_kafka_offset"]
 
     def to_int(t: Column, type_: str) -> Column:
         return F.when(t.isNull(), F.lit(-1).cast(type_)).when(t.rlike(INTEGER_TEXT), F.trim(t).try_cast(type_))
@@ -126,16 +136,16 @@ def unpack(parsed: DataFrame) -> DataFrame:
         "batch_id",
         (F.col("pos") + 1).cast("int").alias("record_index"),
         "received_at",
-        text["input_timestamp"].alias("input_timestamp_text"),
-        text["output_timestamp"].alias("output_timestamp_text"),
-        text["input_json"].alias("input_json"),
-        text["output_json"].alias("output_json"),
+        e["input_timestamp"].alias("input_timestamp_text"),
+        e["output_timestamp"].alias("output_timestamp_text"),
+        e["input_json"].alias("input_json"),
+        e["output_json"].alias("output_json"),
         to_int(part_text, "int").alias("input_kafka_partition"),
         part_text.alias("raw_partition"),
         to_int(off_text, "bigint").alias("input_kafka_offset"),
         off_text.alias("raw_offset"),
-        J.get(e, "$.input_kafka_headers").alias("input_kafka_headers"),
-        J.get(e, "$.output_kafka_headers").alias("output_kafka_headers"),
+        e["input_kafka_headers"].alias("input_kafka_headers"),
+        e["output_kafka_headers"].alias("output_kafka_headers"),
     )
 
 

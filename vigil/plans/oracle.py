@@ -2,7 +2,8 @@
 
 The SQL reads the landed tables registered as views under their own names
 and is independent of the Spark code: it is used to check the jobs.
-Queries over the two topics share the prefix in _kept_messages.sql.
+Queries over the two topics share the prefix in _kept_messages.sql; queries
+over the ingested facts share the statement of the ingest in _facts.sql.
 """
 
 from __future__ import annotations
@@ -12,15 +13,25 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 PAIRING_PREFIX = "_kept_messages.sql"
 PAIRING_QUERIES = ("pair_messages", "orphan_messages", "pair_success_rate", "latency_stats")
+FACTS_PREFIX = "_facts.sql"
+FACTS_QUERIES = ("report_totals", "totals_any_bypass", "report_list_totals", "report_subjects", "payments_per_list",
+                 "resolution_counts", "payment_types", "hit_count_distribution", "match_count_distribution",
+                 "scan_period", "explode_matches", "explode_hits", "flatten_results", "dead_letters",
+                 "report_review", "error_counts", "error_rate")
 
 
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL."""
     prefix = (SQL_DIR / PAIRING_PREFIX).read_text()
+    facts = (SQL_DIR / FACTS_PREFIX).read_text()
     out = {}
     for path in sorted(SQL_DIR.glob("*.sql")):
         if path.name.startswith("_"):
             continue
         body = path.read_text()
-        out[path.stem] = prefix + body if path.stem in PAIRING_QUERIES else body
+        if path.stem in PAIRING_QUERIES:
+            body = prefix + body
+        elif path.stem in FACTS_QUERIES:
+            body = facts + body
+        out[path.stem] = body
     return out
