@@ -120,8 +120,10 @@ def materialize(requests: DataFrame, results: DataFrame, hits: DataFrame, matche
     for code in REPORT_CODES:
         if requests.filter(F.col("valid") & (F.col("report_code") == code)).limit(1).count() == 0:
             continue
-        path = write_report_rows(code, report_rows(code, requests, results, hits, matches), out_dir)
-        stored = spark.read.parquet(path).groupBy("run_id").agg(F.count(F.lit(1)).cast("bigint").alias("stored_rows"))
+        rows = report_rows(code, requests, results, hits, matches)
+        path = write_report_rows(code, rows, out_dir)
+        # The schema is given because a report without rows leaves no files to infer it from.
+        stored = spark.read.schema(rows.schema).parquet(path).groupBy("run_id").agg(F.count(F.lit(1)).cast("bigint").alias("stored_rows"))
         counts.append(stored)
     stored_rows = counts[0] if counts else None
     for c in counts[1:]:
