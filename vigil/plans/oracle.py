@@ -17,7 +17,11 @@ FACTS_PREFIX = "_facts.sql"
 FACTS_QUERIES = ("report_totals", "totals_any_bypass", "report_list_totals", "report_subjects", "payments_per_list",
                  "resolution_counts", "payment_types", "hit_count_distribution", "match_count_distribution",
                  "scan_period", "explode_matches", "explode_hits", "flatten_results", "dead_letters",
-                 "report_review", "error_counts", "error_rate")
+                 "report_review", "error_counts", "error_rate", "report_totals_by_payment_type", "dedupe_review",
+                 "top_subjects", "ingest_volume", "daily_inventory", "payments_on_lists", "validate_envelopes",
+                 "review_by_resolution", "page_report")
+LIST_PAYMENT = "_list_payment.sql"
+LIST_PAYMENT_QUERIES = ("report_list_totals_by_payment_type", "list_payment_rollup", "allow_rate_by_payment_type")
 
 
 def oracle_queries() -> dict[str, str]:
@@ -33,5 +37,7 @@ def oracle_queries() -> dict[str, str]:
             body = prefix + body
         elif path.stem in FACTS_QUERIES:
             body = facts + body
+        elif path.stem in LIST_PAYMENT_QUERIES:
+            body = facts + (SQL_DIR / LIST_PAYMENT).read_text() + body
         out[path.stem] = body
     return out
