@@ -108,7 +108,9 @@ def export_sheet(rows: DataFrame, fields: Sequence[Field], sheet: str, path: str
     report per key value, and `requests` lists the key values that need a
     file even when they have no rows.
     """
-    lines = render_lines(rows, fields, order, keys, chunk)
+    # Rendered once into the shared checkpoint folder: the files, their headers and the
+    # manifest all read these lines instead of recomputing the report and its numbering.
+    lines = render_lines(rows, fields, order, keys, chunk).checkpoint(eager=True)
     present = lines.select(*keys, "file_number").distinct()
     if keys:
         base = requests.select(*keys) if requests is not None else rows.select(*keys).distinct()

@@ -79,8 +79,8 @@ def report_rows(code: str, requests: DataFrame, results: DataFrame, hits: DataFr
         facts = facts.filter(wanted.isNull() | (F.size(wanted) == 0) | F.array_contains(wanted, F.col("list_code")))
         return R.report_subjects(facts.drop("list_codes"), keys=keys)
     if code == "review":
-        wanted_days = days.select("date").distinct()
-        res = results.join(F.broadcast(wanted_days), "date", "left_semi")
+        wanted_days = _maybe_broadcast(days.select("date").distinct())
+        res = results.join(wanted_days, "date", "left_semi")
         review = V.report_review(res, hits, matches, None, extra=True)
         rows = review.join(days, "date").filter(F.col("rn") == 1)
         keep = (F.col("resolution") == "all") | (
