@@ -23,6 +23,7 @@ def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_num
     sizes = local.groupBy("_range").agg(F.max("_local").alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    # At most one row per range partition, so the broadcast size is bounded by `n`.
     numbered = local.join(F.broadcast(offsets), "_range")
     return numbered.withColumn(name, (F.col("_local") + F.col("_offset")).cast("bigint")).drop(
         "_range", "_local", "_offset")

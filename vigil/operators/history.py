@@ -31,8 +31,12 @@ def _last(col: str, as_of, interval: str) -> Column:
 
 
 def with_report_code(runs: DataFrame, types: DataFrame) -> DataFrame:
-    """Runs with the code of their report type (the type registry is a fixed six rows)."""
-    codes = F.broadcast(types.select(F.col("id").alias("report_type_id"), F.col("code").alias("report_code")))
+    """Runs with the code of their report type.
+
+    The registry has one row per report kind; Spark broadcasts it by its
+    measured size, and would shuffle-join it if it ever grew.
+    """
+    codes = types.select(F.col("id").alias("report_type_id"), F.col("code").alias("report_code"))
     return runs.join(codes, "report_type_id", "left")
 
 

@@ -26,8 +26,8 @@ BROADCAST_ROWS = 1_000_000
 
 def requests_of(runs: DataFrame, types: DataFrame, as_of) -> DataFrame:
     """Runs with their report code, normalised period, parameters, TTL and removal date."""
-    t = F.broadcast(types.select(F.col("id").alias("report_type_id"), F.col("code").alias("report_code"),
-                                 "system_ttl_days", "user_ttl_days"))
+    t = types.select(F.col("id").alias("report_type_id"), F.col("code").alias("report_code"),
+                     "system_ttl_days", "user_ttl_days")
     df = runs.join(t, "report_type_id", "left")
     start, end, valid = period_columns(F.col("start_date"), F.col("end_date"))
     params = J.parse(F.col("parameters"))
