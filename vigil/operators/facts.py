@@ -2,7 +2,8 @@
 
 Facts are Parquet partitioned by day and by a bucket of batch ids (1,000
 batch ids per bucket, so a day holds a few large files rather than one
-small file per batch). Writing an ingest uses dynamic partition overwrite,
+small file per batch; a bucket larger than the advisory partition size is
+split over several tasks and files). Writing an ingest uses dynamic partition overwrite,
 so ingesting the landed batches again replaces exactly the (day, bucket)
 partitions they produce: a retried or resubmitted batch converges instead
 of duplicating. A writer must therefore be given every batch of each
@@ -42,20 +43,28 @@ def with_bucket(df: DataFrame) -> DataFrame:
     return df.withColumn("batch_bucket", F.floor(F.col("batch_id") / F.lit(BATCHES_PER_BUCKET)).cast("bigint"))
 
 
-def write_facts(facts: Facts, root: str, partition_by=BATCH_PARTITIONS) -> None:
-    """Write matches, then hits, then results under root, replacing the partitions written."""
-    tables = facts.tables()
-    for name in FACT_TABLES:
-        df = with_bucket(tables[name]) if "batch_bucket" in partition_by else tables[name]
-        # One task per output partition: one file per (day, bucket) instead of one per task and day.
-        df = df.repartition(*partition_by)
+def write_facts(facts: Facts, root: str, partition_by=BATCH_PARTITIONS, tables=FACT_TABLES) -> None:
+    """Write matches, then hits, then results (or the named ones) under root, replacing the partitions written."""
+    frames = facts.tables()
+    for name in (t for t in FACT_TABLES if t in tables):
+        df = with_bucket(frames[name]) if "batch_bucket" in partition_by else frames[name]
+        # Rebalance on the partition columns: rows of a (day, bucket) meet in few tasks, so a day
+        # holds a few large files, while adaptive execution splits a hot (day, bucket) over
+        # several tasks of the advisory size instead of sending it whole to one.
+        df = df.hint("rebalance", *partition_by)
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(f"{root}/{name}"))
 
 
-def write_dead_letters(dead: DataFrame, root: str) -> None:
-    dead.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-        f"{root}/dead_letters")
+def write_dead_letters(dead: DataFrame, root: str, partition_by=("batch_bucket",)) -> None:
+    """Write dead letters under root, replacing the buckets (or stream batches) written.
+
+    Batches are grouped by bucket as the facts are, so rejects of many
+    batches share a few files instead of one folder per batch.
+    """
+    df = with_bucket(dead) if "batch_bucket" in partition_by else dead
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(f"{root}/dead_letters"))
 
 
 def read_facts(spark: SparkSession, root: str) -> Facts:

@@ -8,7 +8,7 @@ in a fixed order, and either accepted whole (one results row, its hits and
 their matches) or rejected whole into the dead letters. Acceptance is
 decided before any explode, so a record is all or nothing, and the work is a
 chain of projections and two generators: no shuffle beyond picking the
-latest copy of each batch id.
+latest copy of each resubmitted batch id.
 """
 
 from __future__ import annotations
@@ -72,8 +72,13 @@ def rows_where(df: DataFrame, cond: Column) -> DataFrame:
     return df.select(F.inline(F.when(F.coalesce(cond, F.lit(False)), F.array(row))))
 
 
-def latest_batches(batches: DataFrame) -> DataFrame:
-    """One row per batch id: the copy with the latest received_at.
+# Most batch ids occur once; the ids seen more than once are broadcast to
+# route only their copies through a shuffle, up to this many ids.
+REPEATED_IDS_BROADCAST_ROWS = 2_000_000
+
+
+def latest_copy(batches: DataFrame) -> DataFrame:
+    """One row per batch id: the copy with the latest received_at (then the greatest body).
 
     max over (received_at, body) aggregates partially before the shuffle, so
     a batch id resubmitted many times costs one row per map task.
@@ -82,6 +87,27 @@ def latest_batches(batches: DataFrame) -> DataFrame:
     return batches.groupBy("batch_id").agg(latest).select("batch_id", "latest.received_at", "latest.body")
 
 
+def latest_batches(batches: DataFrame) -> DataFrame:
+    """One row per batch id, the latest copy replacing earlier ones.
+
+    Only the copies of resubmitted ids are shuffled: the ids are counted on
+    the batch_id column alone, and when the repeated ones are few enough to
+    broadcast, every other batch passes straight from the scan to parsing
+    without its body crossing the network. Past that size all batches go
+    through the one aggregate.
+    """
+    repeated = (batches.groupBy("batch_id").agg(F.count(F.lit(1)).alias("copies"))
+                .filter(F.col("copies") > 1).select("batch_id"))
+    n_repeated = repeated.count()
+    if n_repeated > REPEATED_IDS_BROADCAST_ROWS:
+        return latest_copy(batches)
+    once = batches.select("batch_id", "received_at", "body")
+    if n_repeated == 0:
+        return once
+    ids = F.broadcast(repeated)
+    return once.join(ids, "batch_id", "left_anti").unionByName(latest_copy(batches.join(ids, "batch_id", "left_semi")))
+
+
 # The envelope fields as text: strings unquoted, objects and arrays as their
 # JSON text in the original key order, JSON null and missing keys as NULL.
 ENVELOPE_TEXT = (
@@ -96,11 +122,14 @@ def parse_batches(batches: DataFrame) -> DataFrame:
     Valid: the body is a non-empty JSON array whose first element has a
     non-null input_timestamp.
     """
-    records = F.from_json(F.col("body"), "array<string>")
+    # The parsed array comes out of a generator, so the validity test below
+    # reads it as a column instead of parsing the body again for each use.
+    parsed = F.inline(F.array(F.struct(F.from_json(F.col("body"), "array<string>").alias("records"))))
+    staged = batches.select("batch_id", "received_at", "body", parsed)
+    records = F.col("records")
     first_ts = F.from_json(F.get(records, 0), ENVELOPE_TEXT)["input_timestamp"]
     is_array = F.ltrim(F.col("body")).startswith("[")
     valid = F.coalesce(is_array & records.isNotNull() & (F.size(records) > 0) & first_ts.isNotNull(), F.lit(False))
-    staged = batches.select("batch_id", "received_at", "body", records.alias("records"))
     return staged.select("*", valid.alias("valid"))
 
 
@@ -353,20 +382,28 @@ def batch_summary(parsed: DataFrame, checked: DataFrame) -> DataFrame:
 
 
 def parse_parallelism(spark) -> int:
-    """Tasks for the parsing stage: JSON parsing is CPU-bound, so use every core.
+    """Tasks for the parsing stage: JSON parsing is CPU-bound, so use every core."""
+    return max(spark.sparkContext.defaultParallelism * 2, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-    The de-duplicated batches are small in bytes, and adaptive execution
-    would otherwise pack them into a few tasks by size alone.
+
+def spread_for_parsing(latest: DataFrame, source: DataFrame) -> DataFrame:
+    """The latest batches, spread over every core when the source is read in fewer tasks than that.
+
+    A large input is read in many splits and is parsed where it is read;
+    only a small one (a few row groups, so a few tasks) is worth shuffling
+    so that parsing does not run on a few cores.
     """
-    return max(spark.sparkContext.defaultParallelism * 2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = parse_parallelism(source.sparkSession)
+    if source.rdd.getNumPartitions() >= n:
+        return latest
+    return latest.repartition(n, "batch_id")
 
 
 class Ingest:
     """The staged DataFrames of one ingest over a set of batches."""
 
     def __init__(self, batches: DataFrame):
-        spread = latest_batches(batches).repartition(parse_parallelism(batches.sparkSession), "batch_id")
-        self.parsed = parse_batches(spread)
+        self.parsed = parse_batches(spread_for_parsing(latest_batches(batches), batches))
         self.envelopes = unpack(self.parsed)
         self.checked = check(self.envelopes)
         self.accepted = accepted(self.checked)

@@ -8,6 +8,7 @@ does not redo the work.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +27,26 @@ from vigil.sources import tables
 
 
 def ingest_to(spark: SparkSession, root: str, out_dir: str) -> I.Ingest:
-    """Ingest every batch under root into out_dir: facts, dead letters and the batch summary."""
+    """Ingest every batch under root into out_dir: facts, dead letters and the batch summary.
+
+    The matches are written first, which fills the cache of checked
+    envelopes. The hits, the dead letters and the batch summary then read
+    that cache as concurrent Spark jobs, and the results are written last,
+    so each fact table is complete before the table that refers to it.
+    """
     ing = ingest(spark, root).persist()
+    facts, staged = f"{out_dir}/facts", Facts(ing.results, ing.hits, ing.matches)
     try:
-        write_facts(Facts(ing.results, ing.hits, ing.matches), f"{out_dir}/facts")
-        write_dead_letters(ing.dead_letters, f"{out_dir}/facts")
-        ing.summary.write.mode("overwrite").parquet(f"{out_dir}/batch_summary")
+        write_facts(staged, facts, tables=("matches",))
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            jobs = [
+                pool.submit(write_facts, staged, facts, tables=("hits",)),
+                pool.submit(write_dead_letters, ing.dead_letters, facts),
+                pool.submit(lambda: ing.summary.write.mode("overwrite").parquet(f"{out_dir}/batch_summary")),
+            ]
+            for job in jobs:
+                job.result()
+        write_facts(staged, facts, tables=("results",))
     finally:
         ing.unpersist()
     return ing
