@@ -3,7 +3,8 @@
 The SQL reads the landed tables registered as views under their own names
 and is independent of the Spark code: it is used to check the jobs.
 Queries over the two topics share the prefix in _kept_messages.sql; queries
-over the ingested facts share the statement of the ingest in _facts.sql.
+over the ingested facts share the statement of the ingest in _facts.sql;
+queries over the raw responses share the hit rules in _response_hits.sql.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ FACTS_QUERIES = ("report_totals", "totals_any_bypass", "report_list_totals", "re
                  "report_review", "error_counts", "error_rate", "report_totals_by_payment_type", "dedupe_review",
                  "top_subjects", "ingest_volume", "daily_inventory", "payments_on_lists", "validate_envelopes",
                  "review_by_resolution", "page_report")
+RESPONSE_HITS_PREFIX = "_response_hits.sql"
+RESPONSE_HITS_QUERIES = ("classify_hits", "extract_exclusions", "classify_payments", "flag_bypass",
+                         "collect_list_codes")
 LIST_PAYMENT = "_list_payment.sql"
 LIST_PAYMENT_QUERIES = ("report_list_totals_by_payment_type", "list_payment_rollup", "allow_rate_by_payment_type")
 
@@ -37,6 +41,8 @@ def oracle_queries() -> dict[str, str]:
             body = prefix + body
         elif path.stem in FACTS_QUERIES:
             body = facts + body
+        elif path.stem in RESPONSE_HITS_QUERIES:
+            body = (SQL_DIR / RESPONSE_HITS_PREFIX).read_text() + body
         elif path.stem in LIST_PAYMENT_QUERIES:
             body = facts + (SQL_DIR / LIST_PAYMENT).read_text() + body
         out[path.stem] = body
