@@ -20,7 +20,9 @@ WITH b AS (
          json_extract_string(e, '$.input_json') AS in_text,
          json_extract_string(e, '$.output_json') AS out_text,
          json_extract_string(e, '$.input_kafka_partition') AS p_text,
-         json_extract_string(e, '$.input_kafka_offset') AS o_text
+         json_extract_string(e, '$.input_kafka_offset') AS o_text,
+         json_extract_string(e, '$.input_kafka_headers') AS in_headers,
+         json_extract_string(e, '$.output_kafka_headers') AS out_headers
   FROM env
 ), g AS (
   SELECT *,
