@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from vigil.operators import ingest as I
 from vigil.operators.ingest import Ingest
 
 import reference_ingest
@@ -87,6 +89,21 @@ def test_refused_batches_and_latest_copy(made_up):
     assert refused == {2, 3, 4, 5, 6}
 
 
+
+@pytest.mark.parametrize("broadcast_limit", [I.REPEATED_IDS_BROADCAST_ROWS, 0])
+def test_latest_copy_per_batch_id(spark, monkeypatch, broadcast_limit):
+    """The later copy wins, exact copies collapse, a tie on time keeps the greater body; both routes agree."""
+    monkeypatch.setattr(I, "REPEATED_IDS_BROADCAST_ROWS", broadcast_limit)
+    t0, t1 = dt.datetime(2025, 3, 10, 12), dt.datetime(2025, 3, 10, 13)
+    rows = [(1, t0, "[1]"), (2, t0, "[2]"), (2, t1, "[22]"), (3, t0, "[3]"), (3, t0, "[3]"), (3, t0, "[3]"),
+            (4, t0, "[4]"), (4, t0, "[9]"), (5, t1, "[5]"), (5, t0, "[55]"), (6, t0, None), (6, t1, None)]
+    df = spark.createDataFrame(rows, "batch_id bigint, received_at timestamp, body string")
+    got = I.latest_batches(df).collect()
+    assert len(got) == 6
+    assert {r["batch_id"]: (r["received_at"], r["body"]) for r in got} == {
+        1: (t0, "[1]"), 2: (t1, "[22]"), 3: (t0, "[3]"), 4: (t0, "[9]"), 5: (t1, "[5]"), 6: (t1, None)}
+
+
 def test_accepted_rows(made_up):
     res = {r["result_id"]: r for r in made_up.results.filter("batch_id = 1").collect()}
     base = len(REJECTS) + 1
