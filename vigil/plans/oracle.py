@@ -21,7 +21,7 @@ FACTS_QUERIES = ("report_totals", "totals_any_bypass", "report_list_totals", "re
                  "report_review", "error_counts", "error_rate", "report_totals_by_payment_type", "dedupe_review",
                  "top_subjects", "ingest_volume", "daily_inventory", "payments_on_lists", "validate_envelopes",
                  "review_by_resolution", "page_report", "unpack_batches", "select_for_replay", "find_payment",
-                 "subjects_from_raw", "sanitize_text", "find_bad_characters", "search_review",
+                 "subjects_from_raw", "sanitize_text", "find_bad_characters", "search_review", "check_xml_batches",
                  "review_from_raw")
 RESPONSE_HITS_PREFIX = "_response_hits.sql"
 RESPONSE_HITS_QUERIES = ("classify_hits", "extract_exclusions", "classify_payments", "flag_bypass",
