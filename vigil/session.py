@@ -49,23 +49,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by spark.checkpoint.dir.
 
-    On a cluster this setting must name shared storage. Only a local-mode
-    session without the setting gets a fresh scratch folder, which is then
-    recorded in the session so later jobs use the same one.
+    On a cluster this setting must name shared storage, unless the session has
+    a checkpoint folder already. Only a local-mode session with neither gets a
+    fresh scratch folder, which stays its checkpoint folder.
     """
-    conf = spark.sparkContext.getConf()
-    path = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = context.getConf().get("spark.checkpoint.dir") or context.getCheckpointDir()
     if not path:
-        checkpoint = spark.sparkContext.getCheckpointDir()
-        if checkpoint:
-            path = checkpoint.rsplit("/", 1)[0] if "/" in checkpoint else checkpoint
-    if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         path = tempfile.mkdtemp(prefix="vigil-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path.rstrip("/") + "/rdd-checkpoints")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
+        path = context.getConf().get("spark.checkpoint.dir") or context.getCheckpointDir()
     return path.rstrip("/")
 
 
