@@ -19,6 +19,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def text_key() -> Column:
+    """Tells documents (doc_id, text) apart; rows with equal id and text are one document to what follows."""
+    return F.xxhash64("doc_id", "text")
+
+
+def with_company(rows: DataFrame, column: str) -> DataFrame:
+    """Rows whose value in `column` another row has too. Values are counted, not gathered, so a common one is no burden."""
+    return rows.join(rows.groupBy(column).count().where("count > 1").select(column), column, "left_semi")
+
+
 def running_total(df: DataFrame, keys: list[str], order: list[str], size: Column, name: str, parts: int = 256) -> DataFrame:
     """Add `name`: the sum of `size` over the rows that come before within the same `keys`.
 
