@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from vigil.llm.html_text import extract_text
 from vigil.llm.mixing import mix_sources
+from vigil.llm.near_duplicates import near_duplicates
 from vigil.llm.neighbours import nearest_vectors
 from vigil.llm.packing import pack_sequences
 from vigil.llm.quality import COUNTS, fit_quality, judge_quality
+from vigil.llm.repeated_bytes import repeat_digests
+from vigil.llm.repeated_passages import passage_digests
 from vigil.llm.sharding import shard_documents
 from vigil.llm.url_rules import judge_urls
 from vigil.sources.tables import read_table
@@ -59,3 +62,18 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
     """Eight shards of all documents with nearly equal bytes."""
     return shard_documents(read_table(spark, root, "documents"), shards=8).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
+    """Components of documents that share 85 % of their four-word shingles."""
+    return near_duplicates(read_table(spark, root, "documents"), size=4, percent=85)
+
+
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the words left once passages of 20 words that occur earlier are removed."""
+    return passage_digests(read_table(spark, root, "documents"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the bytes left once strings of 400 bytes that occur elsewhere are removed."""
+    return repeat_digests(read_table(spark, root, "documents"))
