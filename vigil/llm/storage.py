@@ -7,16 +7,24 @@ from pyspark.sql import functions as F
 
 from vigil.session import new_run_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to the cluster's shared folder and read it back.
 
     Later steps start from the files, so a lost executor costs no recomputation
-    and values that depend on the order of rows stay as they were.
+    and values that depend on the order of rows stay as they were. Shuffle files
+    of the write are of no more use and are removed at once.
     """
-    path = f"{new_run_dir(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, f"{new_run_dir(df.sparkSession, name)}/rows"
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def text_key() -> Column:
