@@ -68,7 +68,7 @@ def find_passages(docs: DataFrame, window: int = 20) -> tuple[DataFrame, DataFra
             runs = anchors(spans, found.first, window, PREFIX_WORDS)
             yield _batch(key=block.rows.column("key").take(pa.array(runs.row)), start=runs.start - found.first[runs.row], count=runs.count, prefix=signed(runs.digest))
 
-    grown = with_company(stored(texts.mapInArrow(prefixes, "key long, start long, count long, prefix long"), "prefixes"), "prefix")
+    grown = with_company(texts.mapInArrow(prefixes, "key long, start long, count long, prefix long"), "prefix")
     listed = grown.groupBy("key").agg(F.collect_list(F.struct("start", "count", "prefix")).alias("runs"))
     suspects = stored(texts.join(listed, "key").dropDuplicates(["key"]), "suspects")
 

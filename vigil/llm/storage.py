@@ -33,8 +33,13 @@ def text_key() -> Column:
 
 
 def with_company(rows: DataFrame, column: str) -> DataFrame:
-    """Rows whose value in `column` another row has too. Values are counted, not gathered, so a common one is no burden."""
-    return rows.join(rows.groupBy(column).count().where("count > 1").select(column), column, "left_semi")
+    """Rows whose value in `column` another row has too; `rows` is read twice.
+
+    Values are counted, not gathered, and the counts are stored, so that Spark can
+    split the rows of a common value over several tasks when it joins them.
+    """
+    common = stored(rows.groupBy(column).count().where("count > 1").select(column), "common")
+    return rows.join(common, column, "left_semi")
 
 
 def running_total(df: DataFrame, keys: list[str], order: list[str], size: Column, name: str, parts: int = 256) -> DataFrame:
