@@ -1,7 +1,9 @@
 """Consecutive row numbers in a total order, without moving all rows to one task.
 
 Rows are range-partitioned on the order keys, numbered within each range,
-and shifted by the sizes of the ranges before them. Only one row per range
+and shifted by the sizes of the ranges before them. The ranges are
+checkpointed first: their bounds come from a sample, and a second run would
+deal the rows out differently from the offsets. Only one row per range
 (a few hundred at most) is ever gathered, for the offsets.
 """
 
@@ -12,13 +14,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.session import shared_dir
+
 
 def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number",
                     partitions: int | None = None) -> DataFrame:
     """df plus a 1-based bigint `name` that follows `order` (which must be total)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    shared_dir(spark)
+    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
     sizes = local.groupBy("_range").agg(F.max("_local").alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

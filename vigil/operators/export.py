@@ -134,7 +134,8 @@ def export_csv(rows: DataFrame, path: str, order: Sequence[Column]) -> DataFrame
     out = numbered.select("line", *text_cols)
     (out.repartitionByRange("line").sortWithinPartitions("line").drop("line")
      .write.mode("overwrite").option("header", True).option("nullValue", "").option("emptyValue", '""')
-     .option("escape", '"').csv(path))
+     .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
     return out
 
 

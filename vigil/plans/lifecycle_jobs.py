@@ -61,9 +61,15 @@ def batch_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def select_for_replay(spark: SparkSession, root: str, partition: int | None = None, lo: int | None = None,
                       hi: int | None = None) -> DataFrame:
-    """Dead letters by input partition and inclusive offset range (any when not given)."""
+    """Dead letters with a known position, by input partition and inclusive offset range (any when not given)."""
+    placed = F.col("kafka_partition").isNotNull() & F.col("kafka_offset").isNotNull()
+    return _dead_letters(spark, root, partition, lo, hi).filter(placed)
+
+
+def _dead_letters(spark: SparkSession, root: str, partition: int | None, lo: int | None, hi: int | None) -> DataFrame:
+    """Dead letters in the range given; all of them, also those without a position, when none is."""
     dead = ingest(spark, root).envelope_dead_letters
-    cond = F.col("kafka_partition").isNotNull() & F.col("kafka_offset").isNotNull()
+    cond = F.lit(True)
     if partition is not None:
         cond = cond & (F.col("kafka_partition") == partition)
     if lo is not None:
@@ -91,11 +97,13 @@ def replay(dead: DataFrame, replay_batch: int) -> DataFrame:
 
 def dead_letter_replay(spark: SparkSession, root: str, partition: int | None = None, lo: int | None = None,
                        hi: int | None = None) -> DataFrame:
-    """Re-check selected dead letters; accepted ones get facts under a replay batch."""
+    """Re-check selected dead letters (all when no range is given); accepted ones get facts under a new replay batch."""
     out_dir = new_run_dir(spark, "replay")
     ingest_to(spark, root, out_dir)
-    selected = select_for_replay(spark, root, partition, lo, hi)
-    replay_batch = -2
+    selected = _dead_letters(spark, root, partition, lo, hi)
+    # Replay batches count down from -2, so that a later replay keeps the facts of an earlier one.
+    lowest = spark.read.parquet(f"{out_dir}/facts/results").agg(F.min("batch_id")).head()[0]
+    replay_batch = min(-1, lowest if lowest is not None else 0) - 1
     checked = replay(selected, replay_batch)
     acc = I.accepted(checked).withColumn("batch_id", F.lit(replay_batch).cast("bigint"))
     write_facts(Facts(I.results_of(acc), I.hits_of(acc), I.matches_of(acc)), f"{out_dir}/facts")
