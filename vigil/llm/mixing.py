@@ -134,7 +134,8 @@ def mix_sources(
     stretches = placed.withColumn("block", F.explode(F.when(F.col("size") > 0, F.sequence(first, last)).otherwise(F.array(F.lit(-1).cast("long")))))
     begin = F.greatest(F.lit(0), F.col("block") * block - F.col("position"))
     end = F.least(F.col("size"), (F.col("block") + 1) * block - F.col("position"))
-    takes = draw_slots(spark, plan, shards, seed).groupBy("source_id", "block").agg(F.count("*").alias("times"))
+    # Slots grow with the corpus, but Spark judges them by the few ranges they come from and would broadcast them.
+    takes = draw_slots(spark, plan, shards, seed).groupBy("source_id", "block").agg(F.count("*").alias("times")).hint("merge")
     span = F.struct(begin.alias("begin"), end.alias("end"), F.col("times"))
     return (
         stretches.join(takes, ["source_id", "block"], "left")
