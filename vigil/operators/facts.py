@@ -1,29 +1,29 @@
 """Stored fact tables: results, hits, matches and dead letters.
 
-Facts are Parquet partitioned by day and by a bucket of batch ids (1,000
-batch ids per bucket, so a day holds a few large files rather than one
-small file per batch; a bucket larger than the advisory partition size is
-split over several tasks and files). Writing an ingest uses dynamic partition overwrite,
-so ingesting the landed batches again replaces exactly the (day, bucket)
-partitions they produce: a retried or resubmitted batch converges instead
-of duplicating. A writer must therefore be given every batch of each
-bucket it touches, which ingest from the landed batch table always is.
-Stream micro-batches are partitioned by their own batch id instead. Children are written before parents (matches, hits, results)
-so a reader never sees a result whose hits are still missing once the
-write has finished. Reports read with a filter on `date`, which prunes
+Every ingest run writes a load of its own: the tables are partitioned by day
+and load id, so no run touches the files of another. When all its tables are
+written, a run lists its batches in the table `loads`. Readers take each batch
+from the latest load that lists it. So ingesting one batch again replaces
+exactly that batch's rows, also on days that its new copy no longer has, and
+the rows of a run that failed half-way are never seen.
+
+Stream micro-batches are partitioned by their own batch id instead and
+replace it when they are run again. Children are written before parents
+(matches, hits, results). Reports read with a filter on `date`, which prunes
 partitions before any file is opened.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FACT_TABLES = ("matches", "hits", "results")
-BATCHES_PER_BUCKET = 1000
-BATCH_PARTITIONS = ("date", "batch_bucket")
+LOAD_PARTITIONS = ("date", "load_id")
 STREAM_PARTITIONS = ("date", "batch_id")
 
 
@@ -36,48 +36,79 @@ class Facts:
     def tables(self) -> dict[str, DataFrame]:
         return {"results": self.results, "hits": self.hits, "matches": self.matches}
 
+    def in_load(self, load_id: int) -> Facts:
+        """The same rows, marked as part of one load."""
+        return Facts(*(in_load(df, load_id) for df in (self.results, self.hits, self.matches)))
 
-def with_bucket(df: DataFrame) -> DataFrame:
-    if "batch_bucket" in df.columns:
-        return df
-    return df.withColumn("batch_bucket", F.floor(F.col("batch_id") / F.lit(BATCHES_PER_BUCKET)).cast("bigint"))
 
+def new_load_id() -> int:
+    """An id for one ingest run; a later run has a higher one."""
+    return time.time_ns() // 1000
 
-def write_facts(facts: Facts, root: str, partition_by=BATCH_PARTITIONS, tables=FACT_TABLES) -> None:
+
+def in_load(df: DataFrame, load_id: int) -> DataFrame:
+    return df.withColumn("load_id", F.lit(load_id).cast("bigint"))
+
+
+def write_facts(facts: Facts, root: str, partition_by=LOAD_PARTITIONS, tables=FACT_TABLES) -> None:
     """Write matches, then hits, then results (or the named ones) under root, replacing the partitions written."""
     frames = facts.tables()
     for name in (t for t in FACT_TABLES if t in tables):
-        df = with_bucket(frames[name]) if "batch_bucket" in partition_by else frames[name]
-        # Rebalance on the partition columns: rows of a (day, bucket) meet in few tasks, so a day
-        # holds a few large files, while adaptive execution splits a hot (day, bucket) over
-        # several tasks of the advisory size instead of sending it whole to one.
-        df = df.hint("rebalance", *partition_by)
+        # Rebalance on the partition columns: rows of a day meet in few tasks, so a day holds a few
+        # large files, while adaptive execution splits a hot day over several tasks of the
+        # advisory size instead of sending it whole to one.
+        df = frames[name].hint("rebalance", *partition_by)
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(f"{root}/{name}"))
 
 
-def write_dead_letters(dead: DataFrame, root: str, partition_by=("batch_bucket",)) -> None:
-    """Write dead letters under root, replacing the buckets (or stream batches) written.
+def write_dead_letters(dead: DataFrame, root: str, key: str, value: int) -> None:
+    """Write the dead letters of one load (key load_id) or stream batch (key batch_id), replacing what it had.
 
-    Batches are grouped by bucket as the facts are, so rejects of many
-    batches share a few files instead of one folder per batch.
+    Without any, a file without rows is written, so that the table can always be read.
     """
-    df = with_bucket(dead) if "batch_bucket" in partition_by else dead
-    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(f"{root}/dead_letters"))
+    dead.drop(key).hint("rebalance").write.mode("overwrite").parquet(f"{root}/dead_letters/{key}={value}")
+
+
+def finish_load(batches: DataFrame, root: str, load_id: int) -> None:
+    """List the batches of a load whose tables are all written; from now on readers see it."""
+    batches.select("batch_id").distinct().write.mode("overwrite").parquet(f"{root}/loads/load_id={load_id}")
+
+
+def current_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Rows of one stored table, each batch from the latest finished load that lists it.
+
+    Only the ids of batches loaded more than once are compared with the rows.
+    """
+    loads = spark.read.schema("batch_id bigint, load_id bigint").parquet(f"{root}/loads")
+    reloaded = loads.groupBy("batch_id").agg(F.max("load_id").alias("latest"), F.count("*").alias("copies")).filter(
+        "copies > 1").select(F.col("batch_id").alias("reloaded_id"), "latest")
+    rows = spark.read.parquet(f"{root}/{name}").join(loads.select("load_id").distinct(), "load_id", "left_semi")
+    replaced = (F.col("batch_id") == F.col("reloaded_id")) & (F.col("load_id") < F.col("latest"))
+    return rows.join(reloaded, replaced, "left_anti")
 
 
 def read_facts(spark: SparkSession, root: str) -> Facts:
     """The three fact tables under root; filter on `date` to prune days."""
-    return Facts(*(spark.read.parquet(f"{root}/{name}") for name in ("results", "hits", "matches")))
+    return Facts(*(current_rows(spark, root, name).drop("load_id") for name in ("results", "hits", "matches")))
+
+
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at path, or None if nothing is stored there yet; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
-def rewrite_days(df: DataFrame, path: str, partition_by=BATCH_PARTITIONS) -> None:
-    """Replace the day partitions that df holds rows for, under a table it may have been read from.
+def rewrite_days(df: DataFrame, path: str, partition_by=LOAD_PARTITIONS) -> None:
+    """Replace the partitions that df holds rows for, under a table it may have been read from.
 
     The new content is checkpointed to the shared checkpoint folder first,
     which cuts its lineage to the files about to be replaced.
     """
-    fixed = (with_bucket(df) if "batch_bucket" in partition_by else df).checkpoint(eager=True)
+    fixed = df.checkpoint(eager=True)
     (fixed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
      .parquet(path))

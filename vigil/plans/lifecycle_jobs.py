@@ -20,43 +20,51 @@ from vigil.operators import ingest as I
 from vigil.operators import history as H
 from vigil.operators import lifecycle as L
 from vigil.operators import materialize as M
-from vigil.operators.facts import Facts, read_facts, rewrite_days, write_dead_letters, write_facts
+from vigil.operators.facts import (
+    Facts, current_rows, finish_load, new_load_id, read_facts, rewrite_days, write_dead_letters, write_facts,
+)
 from vigil.plans.common import DEFAULT_AS_OF, DEFAULT_END, DEFAULT_LAST_DAY, DEFAULT_START, ingest
 from vigil.session import new_run_dir
 from vigil.sources import tables
 
 
-def ingest_to(spark: SparkSession, root: str, out_dir: str) -> I.Ingest:
-    """Ingest every batch under root into out_dir: facts, dead letters and the batch summary.
+def ingest_batches(batches: DataFrame, out_dir: str) -> DataFrame:
+    """Ingest batches into the tables under out_dir, as one load; returns the summary of these batches.
 
+    Rows of a batch stored earlier are replaced, those of other batches stay as they are.
     The matches are written first, which fills the cache of checked
     envelopes. The hits, the dead letters and the batch summary then read
     that cache as concurrent Spark jobs, and the results are written last,
     so each fact table is complete before the table that refers to it.
     """
-    ing = ingest(spark, root).persist()
-    facts, staged = f"{out_dir}/facts", Facts(ing.results, ing.hits, ing.matches)
+    ing, load_id = I.Ingest(batches).persist(), new_load_id()
+    facts, summary = f"{out_dir}/facts", f"{out_dir}/batch_summary/load_id={load_id}"
+    staged = Facts(ing.results, ing.hits, ing.matches).in_load(load_id)
     try:
         write_facts(staged, facts, tables=("matches",))
         with ThreadPoolExecutor(max_workers=3) as pool:
             jobs = [
                 pool.submit(write_facts, staged, facts, tables=("hits",)),
-                pool.submit(write_dead_letters, ing.dead_letters, facts),
-                pool.submit(lambda: ing.summary.write.mode("overwrite").parquet(f"{out_dir}/batch_summary")),
+                pool.submit(write_dead_letters, ing.dead_letters, facts, "load_id", load_id),
+                pool.submit(lambda: ing.summary.write.mode("overwrite").parquet(summary)),
             ]
             for job in jobs:
                 job.result()
         write_facts(staged, facts, tables=("results",))
+        finish_load(batches, facts, load_id)
     finally:
         ing.unpersist()
-    return ing
+    return batches.sparkSession.read.parquet(summary)
+
+
+def ingest_to(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Ingest every batch under root into out_dir."""
+    return ingest_batches(tables.screening_batches(spark, root), out_dir)
 
 
 def batch_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Ingest all batches; per valid batch, the record counts and rejected indexes."""
-    out_dir = new_run_dir(spark, "batch-ingest")
-    ingest_to(spark, root, out_dir)
-    return spark.read.parquet(f"{out_dir}/batch_summary").orderBy("batch_id")
+    return ingest_to(spark, root, new_run_dir(spark, "batch-ingest")).orderBy("batch_id")
 
 
 def select_for_replay(spark: SparkSession, root: str, partition: int | None = None, lo: int | None = None,
@@ -102,16 +110,18 @@ def dead_letter_replay(spark: SparkSession, root: str, partition: int | None = N
     ingest_to(spark, root, out_dir)
     selected = _dead_letters(spark, root, partition, lo, hi)
     # Replay batches count down from -2, so that a later replay keeps the facts of an earlier one.
-    lowest = spark.read.parquet(f"{out_dir}/facts/results").agg(F.min("batch_id")).head()[0]
+    lowest = current_rows(spark, f"{out_dir}/facts", "results").agg(F.min("batch_id")).head()[0]
     replay_batch = min(-1, lowest if lowest is not None else 0) - 1
     checked = replay(selected, replay_batch)
     acc = I.accepted(checked).withColumn("batch_id", F.lit(replay_batch).cast("bigint"))
-    write_facts(Facts(I.results_of(acc), I.hits_of(acc), I.matches_of(acc)), f"{out_dir}/facts")
+    load_id = new_load_id()
+    write_facts(Facts(I.results_of(acc), I.hits_of(acc), I.matches_of(acc)).in_load(load_id), f"{out_dir}/facts")
+    finish_load(spark.range(1).select(F.lit(replay_batch).cast("bigint").alias("batch_id")), f"{out_dir}/facts", load_id)
     outcome = checked.select("batch_id", "record_index", F.col("error_code").isNull().alias("accepted"),
                              "error_code")
     outcome.write.mode("overwrite").parquet(f"{out_dir}/replay_outcome")
     outcome = spark.read.parquet(f"{out_dir}/replay_outcome")
-    remaining = spark.read.parquet(f"{out_dir}/facts/dead_letters").join(
+    remaining = current_rows(spark, f"{out_dir}/facts", "dead_letters").join(
         outcome.filter("accepted").select("batch_id", "record_index"), ["batch_id", "record_index"], "left_anti")
     remaining.write.mode("overwrite").parquet(f"{out_dir}/dead_letters_after_replay")
     return outcome.orderBy("batch_id", "record_index")
@@ -121,7 +131,7 @@ def reclassify_results(spark: SparkSession, root: str, start=None, end=None) ->
     """Recompute stored payment resolutions from the raw responses and rewrite the changed days."""
     out_dir = new_run_dir(spark, "reclassify")
     ingest_to(spark, root, out_dir)
-    results = spark.read.parquet(f"{out_dir}/facts/results")
+    results = current_rows(spark, f"{out_dir}/facts", "results")
     if start is not None:
         results = results.filter(period_filter(F.col("date"), start, end))
     fresh = rules.payment_resolution(rules.hit_structs(J.parse(F.col("output_json"))))
@@ -143,13 +153,20 @@ def daily_inventory(spark: SparkSession, root: str, as_of=DEFAULT_LAST_DAY + dt.
     return L.daily_inventory(Facts(ing.results, ing.hits, ing.matches), as_of, days)
 
 
+def _write_version(facts: Facts, path: str) -> None:
+    """Store facts as a new version of the tables, in one load."""
+    load_id = new_load_id()
+    write_facts(facts.in_load(load_id), path)
+    finish_load(facts.results, path, load_id)
+
+
 def purge_empty_results(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 14) -> DataFrame:
     """Remove empty payments before the cutoff with their hits and matches; report per day."""
     out_dir = new_run_dir(spark, "purge")
     ingest_to(spark, root, out_dir)
     report, kept = L.purge_empty(read_facts(spark, f"{out_dir}/facts"), as_of, days)
     report.write.mode("overwrite").parquet(f"{out_dir}/purge_report")
-    write_facts(kept, f"{out_dir}/facts_after_purge")
+    _write_version(kept, f"{out_dir}/facts_after_purge")
     return spark.read.parquet(f"{out_dir}/purge_report").orderBy("date")
 
 
@@ -159,7 +176,7 @@ def expire_old_days(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: i
     ingest_to(spark, root, out_dir)
     report, kept = L.expire_days(read_facts(spark, f"{out_dir}/facts"), as_of, days)
     report.write.mode("overwrite").parquet(f"{out_dir}/expired_days")
-    write_facts(kept, f"{out_dir}/facts_after_expiry")
+    _write_version(kept, f"{out_dir}/facts_after_expiry")
     order = F.when(F.col("table_name") == "matches", 0).when(F.col("table_name") == "hits", 1).otherwise(2)
     return spark.read.parquet(f"{out_dir}/expired_days").orderBy(order, "date")
 
