@@ -46,3 +46,15 @@ def test_one_of_each_stays(spark):
     rows = [(1, "a b c d e f"), (2, "A b c d e f"), (2, "A b c d e f"), (3, "x y z"), (3, "x y z"), (4, None), (None, "n")]
     left = without_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.doc_id or 0, r.text or "") for r in left) == [(0, "n"), (1, "a b c d e f"), (3, "x y z"), (4, "")]
+
+
+def test_copies_have_one_digest(spark):
+    """Equal texts form one class wherever they stand among other texts; the texts are made up for the test."""
+    from vigil.llm.near_duplicates import prefixes
+
+    texts = [" ".join(f"w{(i * 7 + k) % 997}" for k in range(i % 90 + 5)) for i in range(400)]
+    rows = [(n, text) for n, text in enumerate(texts + texts[::-1])]
+    sets = prefixes(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), 4, 85)
+    found = {r.doc_id: (r.n, r.digest, r["head"], tuple(r.prefix)) for r in sets.collect()}
+    assert all(found[i] == found[799 - i] for i in range(400))
+    assert len(set(found.values())) == len(set(texts))

@@ -52,6 +52,13 @@ def _unique(row: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return row[new], value[new]
 
 
+def _running(values: np.ndarray) -> np.ndarray:
+    """Sums of unsigned values before each place, modulo 2^64 (never as floats, which would round them)."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values, out=sums[1:])
+    return sums
+
+
 def word_levels(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent words of `docs`, as sorted hashes, with the logarithm of their count."""
 
@@ -101,11 +108,11 @@ def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
             texts = len(block.offsets) - 1
             many = np.bincount(row, minlength=texts)
             first = np.cumsum(many) - many
-            digest = np.concatenate(([0], np.cumsum(ordered * (ordered | np.uint64(1)), dtype=np.uint64))).astype(np.uint64)
+            digest = _running(ordered * (ordered | np.uint64(1)))
             length = np.where(many, many + (-percent * many) // 100 + 1, 0)
             taken = np.arange(length.sum()) + np.repeat(first - np.cumsum(length) + length, length)
             lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)).astype(np.int32)), pa.array(signed(ordered[taken])))
-            head = np.concatenate(([0], np.cumsum(ordered[taken] * (ordered[taken] | np.uint64(1)), dtype=np.uint64))).astype(np.uint64)
+            head = _running(ordered[taken] * (ordered[taken] | np.uint64(1)))
             ends = np.cumsum(length)
             columns = [block.rows.column("doc_id"), pa.array(many), pa.array(signed(digest[first + many] - digest[first])), pa.array(signed(head[ends] - head[ends - length])), lists]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "digest", "head", "prefix"])
