@@ -6,7 +6,8 @@ documents hold hardly ever stand in a prefix. Documents with equal sets enter as
 those with the same prefix and size form a group with a leader. Only components are
 asked for, so each document is first compared with its leader, and each leader with one leader
 per shared shingle; then every pair of documents that still share a prefix shingle
-across components is compared too. No pair is written out inside a component.
+across components is compared too. Pairs whose prefixes differ too much are left
+out before any text is read. No pair is written out inside a component.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.kernels import Block, SpanHash, blocks, signed, words
@@ -111,7 +112,8 @@ def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
             digest = _running(ordered * (ordered | np.uint64(1)))
             length = np.where(many, many + (-percent * many) // 100 + 1, 0)
             taken = np.arange(length.sum()) + np.repeat(first - np.cumsum(length) + length, length)
-            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)).astype(np.int32)), pa.array(signed(ordered[taken])))
+            # With the top bit turned, signed numbers have the order of the unsigned ones.
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)).astype(np.int32)), pa.array(signed(ordered[taken] ^ np.uint64(1 << 63))))
             head = _running(ordered[taken] * (ordered[taken] | np.uint64(1)))
             ends = np.cumsum(length)
             columns = [block.rows.column("doc_id"), pa.array(many), pa.array(signed(digest[first + many] - digest[first])), pa.array(signed(head[ends] - head[ends - length])), lists]
@@ -121,6 +123,22 @@ def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(cut, "doc_id long, n long, digest long, head long, prefix array<long>")
 
 
+def plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (a, b) that can share `percent` of their union, judged by the prefixes in `sets` (doc_id, n, prefix).
+
+    A shingle that comes before the end of the other document's prefix without
+    being in it is missing there, which bounds what the two can share. No linked pair is lost.
+    """
+    one, other = (sets.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("prefix").alias(f"prefix_{x}")) for x in "ab")
+
+    def most(own: str, other: str) -> Column:
+        before_end = F.filter(f"prefix_{own}", lambda x: x <= F.element_at(f"prefix_{other}", -1))
+        return F.col(f"n_{own}") - F.size(F.array_except(before_end, f"prefix_{other}"))
+
+    enough = (100 + percent) * F.least(most("a", "b"), most("b", "a")) >= percent * (F.col("n_a") + F.col("n_b"))
+    return pairs.join(one, "a").join(other, "b").where(enough).select("a", "b").distinct()
+
+
 def linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Those pairs (a, b) whose shingle sets share `percent` of their union."""
     with_texts = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("doc_id").alias("b"), "text"), "b")
@@ -170,9 +188,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     tried = shared.select("leader", "doc_id").union(shared.select("pivot", "leader")).where("leader != doc_id")
     tried = tried.select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b")).distinct()
-    tried = stored(tried, "leader-pairs")
+    shared_ids = shared.select("doc_id").distinct()
+    shared_sets = stored(classes.join(shared_ids, "doc_id").select("doc_id", "n", "prefix"), "shared-prefixes")
+    tried = stored(plausible(tried, shared_sets, percent), "leader-pairs")
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts = stored(ids.join(shared.select("doc_id").distinct(), "doc_id"), "shared-texts")
+    texts = stored(ids.join(shared_ids, "doc_id"), "shared-texts")
     links = stored(linked(tried, texts, size, percent), "leader-links")
 
     placed = shared.select("shingle", "doc_id", "n").join(components(links), F.col("doc_id") == F.col("node"), "left").select("shingle", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
@@ -182,7 +202,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     one, other = (placed.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "n", "component"))) for x in "ab")
     close = (F.col("component_a") < F.col("component_b")) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
     rest = one.join(other, "shingle").where(close).select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
-    rest = linked(rest.join(tried, ["a", "b"], "left_anti"), texts, size, percent)
+    rest = stored(plausible(rest.join(tried, ["a", "b"], "left_anti"), shared_sets, percent), "other-pairs")
+    rest = linked(rest, texts, size, percent)
 
     reached = components(links.unionByName(rest)).select(F.col("node").alias("first_id"), "component")
     firsts = classes.select("n", "digest", F.col("doc_id").alias("first_id")).join(reached, "first_id", "left").select("n", "digest", F.coalesce("component", "first_id").alias("component"))
