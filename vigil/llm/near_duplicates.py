@@ -1,8 +1,8 @@
 """Near-duplicate documents: an exact n-gram Jaccard join on grouped prefixes.
 
 With all shingles in one order, two similar sets must share one of their first few.
-The order puts shingles with rare words first, so that passages which many
-documents hold hardly ever stand in a prefix. Documents with equal sets enter as one, and
+The order puts rare shingles first, so that passages which many documents
+hold hardly ever stand in a prefix. Documents with equal sets enter as one, and
 those with the same prefix and size form a group with a leader. Only components are
 asked for, so each document is first compared with its leader, and each leader with one leader
 per shared shingle; then every pair of documents that still share a prefix shingle
@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from vigil.llm.kernels import Block, SpanHash, blocks, signed, words
 from vigil.llm.storage import stored, text_key
 
-#: Words whose frequency orders shingles; rarer ones count as rarest. Bounds what is sent to the tasks.
-COMMON_WORDS = 1 << 18
-_FLUSH = 1 << 21
+#: Hash slots in which shingles are counted to order them. Bounds what is sent to the tasks.
+SLOTS = 1 << 20
 
 
 def _lower(block: Block) -> Block:
@@ -32,8 +31,8 @@ def _lower(block: Block) -> Block:
     return block._replace(data=np.where(upper, block.data + np.uint8(32), block.data))
 
 
-def _shingles(block: Block, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text row, hash, first and last word of every shingle, and the hashes of the words; a shorter text is one shingle."""
+def _shingles(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text row and hash of every shingle; a shorter text is one shingle."""
     found = words(block)
     word = SpanHash(block.data)(found.start, found.end)
     count = np.diff(found.first)
@@ -41,7 +40,11 @@ def _shingles(block: Block, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     row = np.repeat(np.arange(len(count)), many)
     begin = found.first[row] + np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many)
     end = np.minimum(begin + size, found.first[row + 1])
-    return row, SpanHash(word)(begin, end), begin, end, word
+    return row, SpanHash(word)(begin, end)
+
+
+def _slot(shingle: np.ndarray) -> np.ndarray:
+    return (shingle >> np.uint64(5) & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
 def _unique(row: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,52 +63,30 @@ def _running(values: np.ndarray) -> np.ndarray:
     return sums
 
 
-def word_levels(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent words of `docs`, as sorted hashes, with the logarithm of their count."""
+def shingle_levels(docs: DataFrame, size: int) -> np.ndarray:
+    """How common the shingles of each of SLOTS hash slots are: 0 up to the mean, then two levels for each doubling."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def merged() -> pa.RecordBatch:
-            word, times = (np.concatenate(x) for x in zip(*seen))
-            order = np.argsort(word)
-            first = np.flatnonzero(np.concatenate(([True], np.diff(word[order]) != 0)))
-            seen.clear()
-            return pa.RecordBatch.from_arrays([pa.array(signed(word[order][first])), pa.array(np.add.reduceat(times[order], first))], ["word", "n"])
-
+        times = np.zeros(SLOTS, np.int64)
         for block in map(_lower, blocks(batches)):
-            found = words(block)
-            if len(found.start):
-                ordered = np.sort(SpanHash(block.data)(found.start, found.end))
-                first = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
-                seen.append((ordered[first], np.diff(np.append(first, len(ordered)))))
-            if sum(len(x[0]) for x in seen) > _FLUSH:
-                yield merged()
-        if seen:
-            yield merged()
-
-    counts = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
-    word, level = np.asarray(top["word"]).view(np.uint64), np.log2(np.asarray(top["n"], np.float64)).astype(np.uint64)
-    order = np.argsort(word)
-    return word[order], np.minimum(level[order], np.uint64(31))
+            times += np.bincount(_slot(_shingles(block, size)[1]), minlength=SLOTS)
+        used = np.flatnonzero(times)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(times[used])], ["slot", "n"])
+
+    counts = stored(docs.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")), "shingle-counts").toArrow()
+    times = np.ones(SLOTS)
+    times[np.asarray(counts["slot"])] = np.asarray(counts["n"])
+    return np.clip(2 * np.log2(times / times.mean()), 0, 31).astype(np.uint8)
 
 
 def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document: doc_id, number of different shingles, a digest of them all, and the first few in the common order."""
-    common, level = word_levels(docs)
+    level = shingle_levels(docs, size)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in map(_lower, blocks(batches)):
-            row, shingle, begin, end, word = _shingles(block, size)
-            rarity = np.zeros(len(word) + size, np.uint64)
-            if len(common) and len(word):
-                at = np.minimum(np.searchsorted(common, word), len(common) - 1)
-                rarity[: len(word)] = np.where(common[at] == word, level[at], 0)
-            least = rarity[begin]
-            for i in range(1, size):
-                least = np.where(begin + i < end, np.minimum(least, rarity[begin + i]), least)
-            row, ordered = _unique(row, least << np.uint64(59) | shingle >> np.uint64(5))
+            row, shingle = _shingles(block, size)
+            row, ordered = _unique(row, level[_slot(shingle)].astype(np.uint64) << np.uint64(59) | shingle >> np.uint64(5))
             texts = len(block.offsets) - 1
             many = np.bincount(row, minlength=texts)
             first = np.cumsum(many) - many
@@ -146,7 +127,7 @@ def linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for one in blocks(batches):
             other = next(blocks(iter([one.rows]), "text_a", 1 << 40))
-            sets = [_unique(*_shingles(_lower(x), size)[:2]) for x in (one, other)]
+            sets = [_unique(*_shingles(_lower(x), size)) for x in (one, other)]
             counts = [np.bincount(x[0], minlength=one.rows.num_rows) for x in sets]
             row, value = (np.concatenate(x) for x in zip(*sets))
             union = np.bincount(_unique(row, value)[0], minlength=one.rows.num_rows)
@@ -182,9 +163,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     filled = sets.where("n > 0 and doc_id is not null")
     classes = stored(filled.groupBy("n", "digest").agg(F.min("doc_id").alias("doc_id"), F.any_value("head").alias("head"), F.any_value("prefix").alias("prefix")), "classes")
     leaders = classes.groupBy("n", "head").agg(F.min("doc_id").alias("leader"))
-    places = classes.join(leaders, ["n", "head"]).select("doc_id", "leader", "n", F.explode("prefix").alias("shingle"))
+    places = classes.join(leaders, ["n", "head"]).select("doc_id", "leader", "n", F.posexplode("prefix").alias("place", "shingle"))
     several = classes.select("doc_id", F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("times")).where("times > 1")
-    shared = stored(places.join(several, "shingle").select("shingle", "doc_id", "leader", "n", "pivot"), "shared-shingles")
+    shared = stored(places.join(several, "shingle").select("shingle", "place", "doc_id", "leader", "n", "pivot"), "shared-shingles")
 
     tried = shared.select("leader", "doc_id").union(shared.select("pivot", "leader")).where("leader != doc_id")
     tried = tried.select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b")).distinct()
@@ -195,12 +176,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     texts = stored(ids.join(shared_ids, "doc_id"), "shared-texts")
     links = stored(linked(tried, texts, size, percent), "leader-links")
 
-    placed = shared.select("shingle", "doc_id", "n").join(components(links), F.col("doc_id") == F.col("node"), "left").select("shingle", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
+    placed = shared.select("shingle", "place", "doc_id", "n").join(components(links), F.col("doc_id") == F.col("node"), "left").select("shingle", "place", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
     placed = stored(placed, "placed-shingles")
     apart = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
     placed = placed.join(apart, "shingle")
-    one, other = (placed.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "n", "component"))) for x in "ab")
-    close = (F.col("component_a") < F.col("component_b")) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    one, other = (placed.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "n", "place", "component"))) for x in "ab")
+    # Two similar sets have enough left from the first shingle that they share.
+    left = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    close = (F.col("component_a") < F.col("component_b")) & ((100 + percent) * left >= percent * (F.col("n_a") + F.col("n_b")))
     rest = one.join(other, "shingle").where(close).select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
     rest = stored(plausible(rest.join(tried, ["a", "b"], "left_anti"), shared_sets, percent), "other-pairs")
     rest = linked(rest, texts, size, percent)
