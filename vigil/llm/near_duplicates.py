@@ -23,7 +23,7 @@ from vigil.llm.kernels import Block, SpanHash, blocks, signed, words
 from vigil.llm.storage import stored, text_key
 
 #: Hash slots in which shingles are counted to order them. Bounds what is sent to the tasks.
-SLOTS = 1 << 20
+SLOTS = 1 << 22
 
 
 def _lower(block: Block) -> Block:
@@ -64,19 +64,19 @@ def _running(values: np.ndarray) -> np.ndarray:
 
 
 def shingle_levels(docs: DataFrame, size: int) -> np.ndarray:
-    """How common the shingles of each of SLOTS hash slots are: 0 up to the mean, then two levels for each doubling."""
+    """How common the shingles of each of SLOTS hash slots are: 0 up to the mean, then three levels for each doubling."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         times = np.zeros(SLOTS, np.int64)
         for block in map(_lower, blocks(batches)):
-            times += np.bincount(_slot(_shingles(block, size)[1]), minlength=SLOTS)
+            np.add.at(times, _slot(_shingles(block, size)[1]), 1)
         used = np.flatnonzero(times)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(times[used])], ["slot", "n"])
 
     counts = stored(docs.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")), "shingle-counts").toArrow()
     times = np.ones(SLOTS)
     times[np.asarray(counts["slot"])] = np.asarray(counts["n"])
-    return np.clip(2 * np.log2(times / times.mean()), 0, 31).astype(np.uint8)
+    return np.clip(3 * np.log2(times / times.mean()), 0, 31).astype(np.uint8)
 
 
 def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
