@@ -47,8 +47,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the mixture into sequences of at most 2,048 tokens."""
-    return pack_sequences(docs, word_tokenizer())
+    """Pack the mixture into sequences of at most 2,048 tokens, with the token ids to train on."""
+    return pack_sequences(docs, word_tokenizer(), with_ids=True)
 
 
 STAGES = [

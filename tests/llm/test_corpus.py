@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from vigil.llm.html_text import Page, extract_text
 from vigil.llm.mixing import mix_sources, mixed_documents, target_sizes
 from vigil.llm.neighbours import hilbert_keys, nearest_vectors
@@ -43,6 +44,15 @@ def test_packed_pieces_are_the_tokens(documents):
     assert packed["sequence_id"].nunique() <= 1.02 * packed["length"].sum() / capacity + 1
 
 
+def test_training_sequences_hold_their_tokens(spark, documents):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = documents.where("doc_id < 20").dropDuplicates(["doc_id"])
+    packed = {r.doc_id: r.ids for r in corpus_pipeline.pack(spark, texts, "").collect()}
+    assert packed == {r.doc_id: [*tokenizer.encode(r.text, add_special_tokens=False).ids, 0] for r in texts.collect()}
+
+
 def test_packing_plan_uses_each_piece_once():
     histogram = {7: 5, 6: 3, 4: 9, 3: 2, 1: 1}
     used = {length: 0 for length in histogram}
