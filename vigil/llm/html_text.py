@@ -19,11 +19,13 @@ from vigil.llm.url_rules import host_of
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)"
-    r"|<(script|style|noscript|template|textarea|title|iframe|svg|math|select|button)\b[^>]*>.*?(?:</\1\s*>|$)"
+    r"|<(script|style|textarea|title)(?=[\s/>])[^>]*(?<!/)>.*?(?:</\1\s*>|$)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*+>|[^>]*(?:>|$))",
     re.S | re.I,
 )
 _ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
+#: Elements left out up to their closing tag; one that is never closed hides nothing.
+_SKIPPED = frozenset("button iframe math noscript select svg template".split())
 #: Elements that end a line of text.
 _BLOCKS = frozenset(
     "address article aside blockquote body br caption center dd details dialog dir div dl dt fieldset figcaption figure footer form "
@@ -42,6 +44,19 @@ _WEIGHTS = {"article": 1.5, "main": 1.3, "": 0.5, "body": 0.5}
 _MAIN_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story|text)(?:$|[\s_-])", re.I)
 
 
+def _closed(tokens: list[re.Match]) -> dict[int, int]:
+    """Where each skipped element ends, by where it begins. A closing tag belongs to the last one open."""
+    opened, ends = {tag: [] for tag in _SKIPPED}, {}
+    for token in tokens:
+        tag = (token[3] or "").lower()
+        if tag in _SKIPPED and not token[2]:
+            if tag not in ("svg", "math") or not token[4].endswith("/>"):
+                opened[tag].append(token.start())
+        elif tag in _SKIPPED and opened[tag]:
+            ends[opened[tag].pop()] = token.end()
+    return ends
+
+
 class Page:
     """The containers of a page, and its text in pieces; a piece of None ends a line."""
 
@@ -49,9 +64,13 @@ class Page:
         self.parent, self.path, self.weight, self.size = [-1], [""], [_WEIGHTS[""]], [0]
         self.pieces: list[tuple[int, str | None]] = []
         stack, at, link = [("", 0, False)], 0, False
-        for token in _TOKEN.finditer(html):
+        tokens = list(_TOKEN.finditer(html))
+        closed = _closed(tokens)
+        for token in tokens:
+            if token.start() < at:
+                continue
             self._add(stack[-1], html[at : token.start()], link)
-            at = token.end()
+            at = closed.get(token.start(), token.end())
             tag = (token[3] or "").lower()
             if tag == "a":
                 link = not token[2]
