@@ -35,11 +35,15 @@ _BLOCKS = frozenset(
 _CONTAINERS = frozenset("article aside body center dialog div fieldset footer form head header main menu nav ol section table td ul".split())
 _LEFT_OUT = frozenset("aside dialog footer form head menu nav".split())
 _LEFT_OUT_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
+#: Names of parts to leave out. Those of the second kind are also common on wrappers of the whole layout.
 _LEFT_OUT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation"
-    r"|newsletter|notices?|notification|popup|promo\w*|related|replies|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:ad|ads|advert\w*|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|modal"
+    r"|newsletter|notices?|notification|popup|promo\w*|related|replies|respond|signup|sponsor\w*|subscribe)(?:$|[\s_-])",
     re.I,
 )
+_LAYOUT_NAMES = re.compile(r"(?:^|[\s_-])(?:banner|header|masthead|menu|nav|navbar|navigation|share|sharing|sidebar|social|toolbar|widget)(?:$|[\s_-])", re.I)
+#: A container with such a name stays if it holds more than this share of the page's running text.
+_MOST_TEXT, _MOST_LAYOUT_TEXT = 0.95, 0.6
 _WEIGHTS = {"article": 1.5, "main": 1.3, "": 0.5, "body": 0.5}
 _MAIN_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story|text)(?:$|[\s_-])", re.I)
 
@@ -61,9 +65,10 @@ class Page:
     """The containers of a page, and its text in pieces; a piece of None ends a line."""
 
     def __init__(self, html: str):
-        self.parent, self.path, self.weight, self.size = [-1], [""], [_WEIGHTS[""]], [0]
+        self.parent, self.path, self.weight, self.size, self.linked = [-1], [""], [_WEIGHTS[""]], [0], [0]
+        self.tag, self.out, self.most = [""], [False], [1.0]
         self.pieces: list[tuple[int, str | None]] = []
-        stack, at, link = [("", 0, False)], 0, False
+        stack, at, link = [("", 0)], 0, False
         tokens = list(_TOKEN.finditer(html))
         closed = _closed(tokens)
         for token in tokens:
@@ -82,29 +87,60 @@ class Page:
                     while stack.pop()[0] != tag:
                         pass
         self._add(stack[-1], html[at:], link)
-        for i in range(len(self.size) - 1, 0, -1):
-            self.size[self.parent[i]] += self.size[i]
-
-    def _open(self, tag: str, attributes: str, stack: list[tuple[str, int, bool]]) -> tuple[str, int, bool]:
+        self._leave_out_by_name()
+        self.own = [0 if out else n for n, out in zip(self.size, self.out)]
+        self.size = self._summed(self.own)
+
+    def _summed(self, sizes: list[int]) -> list[int]:
+        """The size of each container with all inside it."""
+        sizes = sizes[:]
+        for i in range(len(sizes) - 1, 0, -1):
+            sizes[self.parent[i]] += sizes[i]
+        return sizes
+
+    def _leave_out_by_name(self) -> None:
+        """Leave out containers by name, but none around the main element, a leading article or most of the running text.
+
+        An article leads if it has at least a quarter of the text of the longest article or
+        container without such a name; teasers do not.
+        """
+        if not any(share < 1 for share in self.most):
+            return
+        whole = self._summed(self.size)
+        articles = [n if tag == "article" and not out else 0 for n, tag, out in zip(whole, self.tag, self.out)]
+        plain = [n for n, share in zip(self.size, self.most) if share == 1]
+        least = max(1, max(articles + plain) / 4)
+        holds = [n >= least or (tag == "main" and not out) for n, tag, out in zip(articles, self.tag, self.out)]
+        for i in range(len(holds) - 1, 0, -1):
+            holds[self.parent[i]] = holds[self.parent[i]] or holds[i]
+        for i in range(1, len(holds)):
+            named = self.most[i] < 1 and not holds[i] and whole[i] <= self.most[i] * whole[0]
+            self.out[i] = self.out[i] or named or self.out[self.parent[i]]
+
+    def _open(self, tag: str, attributes: str, stack: list[tuple[str, int]]) -> tuple[str, int]:
         found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
         names = f"{found.get('class', '')} {found.get('id', '')}"
-        _, around, out = stack[-1]
-        out = out or tag in _LEFT_OUT or (tag == "header" and all(x[0] != "article" for x in stack))
+        around = stack[-1][1]
+        out = self.out[around] or tag in _LEFT_OUT or (tag == "header" and all(x[0] != "article" for x in stack))
         out = out or found.get("role", "").lower() in _LEFT_OUT_ROLES or "hidden" in found or found.get("aria-hidden") == "true"
-        out = out or "display:none" in found.get("style", "").replace(" ", "") or (tag not in ("body", "article", "main") and bool(_LEFT_OUT_NAMES.search(names)))
+        out = out or "display:none" in found.get("style", "").replace(" ", "")
         out = out or (tag == "article" and bool(re.search(r"\bcomment", names, re.I)))
         label = re.sub(r"\d+", "", found.get("class", "").split(" ")[0])
+        named = tag not in ("body", "article", "main")
+        self.most.append(_MOST_TEXT if named and _LEFT_OUT_NAMES.search(names) else _MOST_LAYOUT_TEXT if named and _LAYOUT_NAMES.search(names) else 1.0)
+        self.tag.append(tag)
+        self.out.append(out)
         self.parent.append(around)
         self.path.append(f"{self.path[around]}>{tag}.{label}" if label else f"{self.path[around]}>{tag}")
         self.weight.append(_WEIGHTS.get(tag, 1.2 if _MAIN_NAMES.search(names) else 1.0))
         self.size.append(0)
-        return tag, len(self.path) - 1, out
+        self.linked.append(0)
+        return tag, len(self.path) - 1
 
-    def _add(self, place: tuple[str, int, bool], text: str, link: bool) -> None:
-        if text and not place[2]:
+    def _add(self, place: tuple[str, int], text: str, link: bool) -> None:
+        if text and not self.out[place[1]]:
             self.pieces.append((place[1], text))
-            if not link:
-                self.size[place[1]] += len(text.strip())
+            (self.linked if link else self.size)[place[1]] += len(text.strip())
 
     def best(self) -> int:
         """The container with the most text by weight; the innermost if several."""
@@ -122,7 +158,7 @@ class Page:
         for place, piece in self.pieces:
             if piece is None:
                 lines.append("")
-            elif inside[place]:
+            elif inside[place] and not self.out[place]:
                 lines[-1] += piece
         return " ".join(word for line in lines if line for word in unescape(line).split())
 
