@@ -17,3 +17,11 @@ def test_wrappers_named_after_their_parts_stay():
     text = "A long text without any article element. " * 5
     assert Page(f"<body><div id='page-widget'><div><p>{text}</div>{side.replace('article', 'p')}</div>").text(None) == text.strip()
     assert Page(f"<body><div><p>{text}</div><div class=comments><p>{text * 3}</div>").text(None) == text.strip()
+
+
+def test_text_beside_the_path_of_the_host_stays():
+    intro, body = "An introduction of some length. " * 4, "The body of the article is longer. " * 5
+    links = "<ul><li><a href=/a>Another page of this site</a><li><a href=/b>One more page</a></ul>"
+    page = Page(f"<body><div class=page><div class=intro>{intro}</div>{links}<div class=body>{body}</div></div>")
+    assert page.path[page.best()] == ">body>div.page"
+    assert page.text(">body>div.page>div.body") == intro + body.strip()

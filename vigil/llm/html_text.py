@@ -2,7 +2,8 @@
 
 Every page scores its containers by the running text they hold and votes for
 the path (tags and classes, without numbers) of the best. The path with the
-most votes of a host then tells where the main text is on all its pages.
+most votes of a host then tells where the main text is on all its pages, and
+running text beside it in a page's own best container is kept too.
 """
 
 from __future__ import annotations
@@ -147,13 +148,19 @@ class Page:
         return max(range(len(self.size)), key=lambda i: (self.size[i] * self.weight[i], i))
 
     def text(self, path: str | None) -> str:
-        """Text of the containers on `path`, or of the best one where they hold less than half as much."""
+        """Text of the containers on `path` and of the best one; where the path holds less than half as much, of the best one alone.
+
+        Beside the path, containers that hold little but links are left out.
+        """
         best = self.best()
         inside = [path is not None and p == path for p in self.path]
+        beside = [i == best for i in range(len(self.path))]
         if 2 * sum(n for n, chosen in zip(self.size, inside) if chosen) < self.size[best] or not any(inside):
-            inside = [i == best for i in range(len(self.path))]
+            inside = beside[:]
         for i in range(1, len(inside)):
             inside[i] = inside[i] or inside[self.parent[i]]
+            beside[i] = beside[i] or beside[self.parent[i]]
+        inside = [on or (near and self.linked[i] <= 4 * self.own[i]) for i, (on, near) in enumerate(zip(inside, beside))]
         lines: list[str] = [""]
         for place, piece in self.pieces:
             if piece is None:
