@@ -134,3 +134,12 @@ def test_neighbours(spark):
         best = [i for i in np.lexsort((np.arange(400), -score)) if i != query][:5]
         assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == query] == best
     assert len(found) == 40
+
+
+def test_repeated_vectors_have_different_neighbours(spark):
+    vectors = np.random.default_rng(2).standard_normal((60, 8)).round(3)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    once = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    nearest = next(r.vec_id for r in once if (r.query_id, r.rank) == (0, 1))
+    again = nearest_vectors(spark.createDataFrame(rows + [rows[0]] * 6 + [rows[nearest]] * 6, "vec_id long, embedding array<double>")).collect()
+    assert len(once) == 10 and sorted(again) == sorted(once)

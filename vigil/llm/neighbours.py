@@ -61,8 +61,10 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 
 def _best(query: np.ndarray, vector: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
-    """Places of the k best rows of each query: highest score first, then the smaller vector id."""
-    order = np.lexsort((vector, -score, query))
+    """Places of the k best vector ids of each query, each at its best score: highest score first, then the smaller id."""
+    order = np.lexsort((-score, vector, query))
+    order = order[np.flatnonzero(np.concatenate(([True], (np.diff(query[order]) != 0) | (np.diff(vector[order]) != 0))))] if len(order) else order
+    order = order[np.lexsort((vector[order], -score[order], query[order]))]
     first = np.flatnonzero(np.concatenate(([True], np.diff(query[order]) != 0))) if len(order) else order
     rank = np.arange(len(order)) - np.repeat(first, np.diff(np.append(first, len(order))))
     return order[rank < k]
@@ -72,6 +74,11 @@ def _found(query: np.ndarray, vector: np.ndarray, score: np.ndarray) -> pa.Recor
     return pa.RecordBatch.from_arrays([pa.array(query, pa.int64()), pa.array(vector, pa.int64()), pa.array(score, pa.float64())], ["query_id", "vec_id", "score"])
 
 
+def _once(near: DataFrame) -> DataFrame:
+    """Each neighbour of a query once, at its best score."""
+    return near.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+
+
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """Vectors that have a cosine: finite, not all zero, and of the most common length."""
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
@@ -86,7 +93,9 @@ def nearest_vectors(vectors: DataFrame, every: int = 50, k: int = 5, curves: int
     Takes vec_id and embedding; returns query_id, rank (from 1), vec_id and score.
     Null, zero or non-finite vectors take no part, nor do those of another length
     than most. Rows with the query's own id are left out; ties go to the smaller
-    id. With fewer than k others all are returned. `complete=False` keeps to the windows on the curves.
+    id. With fewer than k others all are returned. Repeated rows count once: a query has k
+    different neighbours however often it or they occur. If an id has several vectors, each
+    of them is searched and found, and the best score between two ids counts. `complete=False` keeps to the windows on the curves.
     """
     vectors = usable_vectors(vectors)
 
@@ -120,9 +129,9 @@ def nearest_vectors(vectors: DataFrame, every: int = 50, k: int = 5, curves: int
 
     pairs = "query_id long, vec_id long, score double"
     sorted_curves = placed.repartitionByRange(parts, "curve", "key", "vec_id").sortWithinPartitions("curve", "key", "vec_id")
-    near = sorted_curves.mapInArrow(look_around, pairs).distinct()
+    near = _once(sorted_curves.mapInArrow(look_around, pairs))
     if complete:
-        near = _complete(stored(near, "window-neighbours"), placed.where("curve = 0"), vectors, every, k, parts)
+        near = _once(_complete(stored(near, "window-neighbours"), placed.where("curve = 0"), vectors, every, k, parts))
     ordered = F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("far"), F.col("vec_id")))), 1, k)
     return near.groupBy("query_id").agg(ordered.alias("best")).select("query_id", F.posexplode("best").alias("rank", "x")).select("query_id", (F.col("rank") + 1).alias("rank"), "x.vec_id", (-F.col("x.far")).alias("score"))
 
@@ -130,14 +139,15 @@ def nearest_vectors(vectors: DataFrame, every: int = 50, k: int = 5, curves: int
 def _complete(near: DataFrame, curve: DataFrame, vectors: DataFrame, every: int, k: int, parts: int, pack: int = 1024) -> DataFrame:
     """Every vector at least as near as the k-th found so far, from the blocks that can hold one."""
     least = near.groupBy("query_id").agg(F.when(F.count("*") >= k, F.element_at(F.sort_array(F.collect_list("score"), asc=False), k)).alias("least"))
-    asked = vectors.where(F.col("vec_id") % every == 0).join(least, F.col("vec_id") == F.col("query_id"), "left").select("vec_id", "embedding", F.coalesce("least", F.lit(-2.0)).alias("least"))
+    asked = vectors.where(F.col("vec_id") % every == 0).dropDuplicates(["vec_id", "embedding"]).join(least, F.col("vec_id") == F.col("query_id"), "left").select("vec_id", "embedding", F.coalesce("least", F.lit(-2.0)).alias("least"))
 
     def packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, pack):
                 some = batch.slice(at, pack)
                 columns = [np.asarray(some.column("vec_id")), _matrix(some.column("embedding")), *([np.asarray(some.column("least"))] if "least" in some.schema.names else [])]
-                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in columns], ["ids", "matrix", "least"][: len(columns)])
+                new = np.concatenate(([True], (np.diff(columns[0]) != 0) | (columns[1][1:] != columns[1][:-1]).any(axis=1)))
+                yield pa.RecordBatch.from_arrays([pa.array([x[new].tobytes()], pa.binary()) for x in columns], ["ids", "matrix", "least"][: len(columns)])
 
     blocks = curve.repartitionByRange(parts, "key", "vec_id").sortWithinPartitions("key", "vec_id").select("vec_id", "embedding").mapInArrow(packs, "ids binary, matrix binary")
     blocks = stored(blocks.withColumn("part", F.spark_partition_id()), "vector-blocks")
@@ -157,8 +167,11 @@ def _complete(near: DataFrame, curve: DataFrame, vectors: DataFrame, every: int,
                 open_ = np.flatnonzero(nearest >= least - 1e-6)
                 score = asking[open_] @ unit.T
                 score[query_ids[open_][:, None] == ids] = -3
-                if len(ids) > k:
-                    least = np.maximum(least[open_], np.partition(score, len(ids) - k, axis=1)[:, len(ids) - k])
+                by_id = np.argsort(ids, kind="stable")
+                first = np.flatnonzero(np.concatenate(([True], np.diff(ids[by_id]) != 0)))
+                if len(first) > k:
+                    single = score if len(first) == len(ids) else np.maximum.reduceat(score[:, by_id], first, axis=1)
+                    least = np.maximum(least[open_], np.partition(single, len(first) - k, axis=1)[:, len(first) - k])
                 else:
                     least = least[open_]
                 a, b = np.nonzero((score >= least[:, None] - ROUNDING) & (score > -3))
