@@ -74,6 +74,17 @@ def test_mixture(documents):
     assert sum(len(r.text.split()) for r in texts.collect()) == mix_sources(unique, block=16).agg({"taken": "sum"}).head()[0]
 
 
+def test_mixture_tells_rows_apart_without_ids(spark):
+    rows = [(i % 2 or None, " ".join(f"w{i}x{j}" for j in range(5 * i)), "en", "web") for i in range(40)] + [(7, text, "en", "web") for text in ("", " ", None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    mixed = mix_sources(docs, block=16)
+    assert mixed.count() == len(rows)
+    texts = [r.text.split() for r in mixed_documents(docs, block=16).collect()]
+    assert sum(map(len, texts)) == mixed.agg({"taken": "sum"}).head()[0]
+    assert max(map(len, texts)) > 100
+    assert sorted(r.taken for r in mixed.collect()) == sorted(r.taken for r in mix_sources(docs.repartition(3), block=16).collect())
+
+
 def test_shards(documents):
     shards = shard_documents(documents, 4).toPandas()
     sizes = shards.groupby("shard")["size"].sum()

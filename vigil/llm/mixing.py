@@ -66,15 +66,23 @@ def permuted(index: np.ndarray, size: int, key: np.ndarray) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def sized_documents(docs: DataFrame) -> DataFrame:
-    """doc_id, source and number of words of every document."""
+def numbered(docs: DataFrame) -> DataFrame:
+    """Every row with a number of its own in `_row`, since a doc_id can be null or shared. Numbers last once they are stored."""
+    return docs.withColumn("_row", F.monotonically_increasing_id())
+
+
+def sized_documents(rows: DataFrame) -> DataFrame:
+    """Number, doc_id, source, digest and number of words of every document; one without words has its row number for a digest."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            size = pa.array(np.diff(words(block).first).astype(np.int64))
-            yield pa.RecordBatch.from_arrays([block.rows.column("doc_id"), block.rows.column("source"), size], ["doc_id", "source", "size"])
+            row, doc_id, source, digest, _ = block.rows.columns
+            size = np.diff(words(block).first).astype(np.int64)
+            digest = np.where(size > 0, np.asarray(digest), np.asarray(row))
+            yield pa.RecordBatch.from_arrays([row, doc_id, source, pa.array(digest), pa.array(size)], ["_row", "doc_id", "source", "digest", "size"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), "text").mapInArrow(count, "doc_id long, source string, size long")
+    rows = rows.select("_row", F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), F.xxhash64("text").alias("digest"), "text")
+    return rows.mapInArrow(count, "_row long, doc_id long, source string, digest long, size long")
 
 
 def plan_mixture(sized: DataFrame, weights: Callable[[list[str | None]], list[float]], block: int, most: float) -> list[SourceShare]:
@@ -110,26 +118,26 @@ def draw_slots(spark, plan: list[SourceShare], shards: int, seed: int) -> DataFr
     return rows.mapInArrow(fill, "source_id int, shard int, slot long, block long")
 
 
-def mix_sources(
-    docs: DataFrame,
+def mix_rows(
+    rows: DataFrame,
     weights: Callable[[list[str | None]], list[float]] = rotating_weights,
     most: float = 3.0,
     block: int = 128,
     shards: int = 64,
     seed: int = 7,
 ) -> DataFrame:
-    """How often the mixture takes each stretch of every document (doc_id, source, text).
+    """How often the mixture takes each stretch of every numbered document (_row, doc_id, source, text).
 
-    Returns doc_id, size, source_size, target, taken (words, repeats counted) and
+    Returns _row, doc_id, size, source_size, target, taken (words, repeats counted) and
     spans: word ranges [begin, end) with the number of times they are taken. A
     document without words (or with a null text) has none; a null source is a source like others.
     Repeated rows are documents of their own, no rows give no rows, and a
     rerun over the same rows takes the same words.
     """
-    spark, sized = docs.sparkSession, stored(sized_documents(docs), "sizes")
+    spark, sized = rows.sparkSession, stored(sized_documents(rows), "sizes")
     plan = plan_mixture(sized, weights, block, most)
     shares = F.broadcast(spark.createDataFrame(plan or [SourceShare(0, None, 0, 0.0, 0, 0)], "source_id int, of_source string, source_size long, target double, blocks long, slots long").drop("blocks", "slots"))
-    placed = running_total(sized, ["source"], ["doc_id", "size"], F.col("size"), "position").join(shares, F.col("source").eqNullSafe(F.col("of_source")))
+    placed = running_total(sized, ["source"], ["doc_id", "size", "digest"], F.col("size"), "position", ties=("_row",)).join(shares, F.col("source").eqNullSafe(F.col("of_source")))
     first, last = F.floor(F.col("position") / block), F.floor((F.col("position") + F.col("size") - 1) / block)
     stretches = placed.withColumn("block", F.explode(F.when(F.col("size") > 0, F.sequence(first, last)).otherwise(F.array(F.lit(-1).cast("long")))))
     begin = F.greatest(F.lit(0), F.col("block") * block - F.col("position"))
@@ -139,22 +147,26 @@ def mix_sources(
     span = F.struct(begin.alias("begin"), end.alias("end"), F.col("times"))
     return (
         stretches.join(takes, ["source_id", "block"], "left")
-        .groupBy("doc_id", "source_id", "position", "size", "source_size", "target")
+        .groupBy("_row", "doc_id", "source_id", "position", "size", "source_size", "target")
         .agg(F.coalesce(F.sum((end - begin) * F.col("times")), F.lit(0)).alias("taken"), F.sort_array(F.collect_list(F.when(F.col("times") > 0, span))).alias("spans"))
-        .select("doc_id", "size", "source_size", "target", "taken", "spans")
+        .select("_row", "doc_id", "size", "source_size", "target", "taken", "spans")
     )
 
 
+def mix_sources(docs: DataFrame, **options) -> DataFrame:
+    """What mix_rows says of each row of `docs` (doc_id, source, text), one row for each, without the numbers."""
+    return mix_rows(numbered(docs), **options).drop("_row")
+
+
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixture as documents: the rows of `docs`, each as often as any of its words is taken.
 
     The n-th copy of a row holds the words taken n times or more; a copy with all words keeps
-    the text as it was. Documents are told apart by doc_id here: rows
-    that share one all get what the first of them was given.
+    the text as it was. Rows with a null or shared doc_id are documents of their own.
+    The rows are stored with their numbers first, so that each meets its own words again.
     """
-    spans = mix_sources(docs, **options).where("taken > 0").groupBy("doc_id").agg(F.min_by("spans", F.struct("size", "taken")).alias("_taken"))
-    rows = docs.join(spans.withColumnRenamed("doc_id", "_taken_id"), docs["doc_id"].cast("long").eqNullSafe(F.col("_taken_id"))).drop("_taken_id")
-    columns = docs.columns
+    rows, columns = stored(numbered(docs), "mixture-rows"), docs.columns
+    taken = mix_rows(rows, **options).where("taken > 0").select("_row", F.col("spans").alias("_taken"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -176,4 +188,4 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
             at = kept.schema.get_field_index("text")
             yield kept.set_column(at, kept.schema.field(at), pa.array(texts, kept.schema.field(at).type)).select(columns)
 
-    return rows.mapInArrow(cut, docs.schema)
+    return rows.join(taken, "_row").mapInArrow(cut, docs.schema)

@@ -42,20 +42,20 @@ def with_company(rows: DataFrame, column: str) -> DataFrame:
     return rows.join(common, column, "left_semi")
 
 
-def running_total(df: DataFrame, keys: list[str], order: list[str], size: Column, name: str, parts: int = 256) -> DataFrame:
+def running_total(df: DataFrame, keys: list[str], order: list[str], size: Column, name: str, parts: int = 256, ties: tuple[str, ...] = ()) -> DataFrame:
     """Add `name`: the sum of `size` over the rows that come before within the same `keys`.
 
     Rows are dealt by a hash of `order` into `parts` per key and come part by
     part, in `order` within a part. So a key with most of the rows is summed by
     many tasks, and only the sums of its parts meet. `df` is read twice and must
-    give the same rows each time; `order` should tell rows apart.
+    give the same rows each time; `order`, with `ties` for rows equal in it, should tell rows apart.
     """
     part, weight, before = (f"_{name}_{x}" for x in ("part", "weight", "before"))
     df = df.withColumn(part, F.pmod(F.xxhash64(*order), F.lit(parts)).cast("int")).withColumn(weight, size.cast("long"))
     sums = df.groupBy(*keys, part).agg(F.sum(weight).alias(weight))
     earlier = Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select(*(F.col(k).alias(f"_{name}_{k}") for k in keys), F.col(part).alias(f"{part}_"), F.coalesce(F.sum(weight).over(earlier), F.lit(0)).alias(before))
-    within = Window.partitionBy(*keys, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*keys, part).orderBy(*order, *ties).rowsBetween(Window.unboundedPreceding, -1)
     same = F.col(part) == F.col(f"{part}_")
     for k in keys:
         same = same & F.col(k).eqNullSafe(F.col(f"_{name}_{k}"))
