@@ -11,6 +11,8 @@ from vigil.operators import lifecycle as L
 from vigil.operators import materialize as M
 from vigil.operators.facts import Facts
 from vigil.operators.ingest import Ingest
+from vigil.plans import lifecycle_jobs
+from vigil.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -91,3 +93,15 @@ def test_runs_in_one_pass_with_errors_isolated(spark, facts, small):
     assert counts[5] >= counts.get(6, 0)
     lists = rows["list_totals"].filter("run_id = 4").count()
     assert lists == facts.hits.select("list_code").distinct().count()
+
+
+def test_expired_reports_take_their_rows_and_files_along(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(lifecycle_jobs, "new_run_dir", lambda *_: str(tmp_path))
+    removed = lifecycle_jobs.expire_old_reports(spark, small, as_of="2025-06-30").head()[0]
+    runs = {r.id for r in read_table(spark, small, "report_runs").collect()}
+    kept = {r.id for r in spark.read.parquet(f"{tmp_path}/runs").collect()}
+    assert removed == len(runs - kept) > 0
+    for name in ("stored_list_totals", "report_files"):
+        before = [r.id for r in read_table(spark, small, name).collect() if r.run_id not in runs - kept]
+        assert sorted(r.id for r in spark.read.parquet(f"{tmp_path}/{name}").collect()) == sorted(before)
+        assert len(before) < read_table(spark, small, name).count()

@@ -184,8 +184,10 @@ def expire_old_days(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: i
 def expire_old_reports(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Remove runs past their removal date with their report rows and export records."""
     out_dir = new_run_dir(spark, "expire-reports")
-    report, kept, _ = L.expire_reports(tables.report_runs(spark, root), as_of)
-    kept.write.mode("overwrite").parquet(f"{out_dir}/runs")
+    children = {name: tables.read_table(spark, root, name) for name in ("stored_list_totals", "report_files")}
+    report, kept, kept_children = L.expire_reports(tables.report_runs(spark, root), as_of, children)
+    for name, rows in {"runs": kept, **kept_children}.items():
+        rows.write.mode("overwrite").parquet(f"{out_dir}/{name}")
     return report
 
 
