@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.llm.bpe_automaton import decode_ids, encode_texts
+from vigil.llm.fill_middle import fill_in_middle, restore_texts
 from vigil.llm.html_text import extract_text
 from vigil.llm.mixing import mix_sources
 from vigil.llm.near_duplicates import near_duplicates
@@ -17,6 +19,7 @@ from vigil.llm.repeated_bytes import repeat_digests
 from vigil.llm.repeated_passages import passage_digests
 from vigil.llm.sharding import shard_documents
 from vigil.llm.url_rules import judge_urls
+from vigil.llm.whitening import whiten_vectors
 from vigil.sources.tables import read_table
 
 URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
@@ -77,3 +80,21 @@ def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataF
 def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the bytes left once strings of 400 bytes that occur elsewhere are removed."""
     return repeat_digests(read_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector on the four main components, scaled to variance 1."""
+    return whiten_vectors(read_table(spark, root, "embeddings"))
+
+
+def fill_in_middle_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle sample and of the text restored from it."""
+    samples = restore_texts(fill_in_middle(read_table(spark, root, "documents")))
+    return samples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's token ids and of what they decode to."""
+    decoded = decode_ids(encode_texts(read_table(spark, root, "documents"), word_tokenizer()), word_tokenizer())
+    ids = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
