@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from builders import batches_df, envelope, hit, response
-from vigil.operators.facts import current_rows, read_facts, read_if_stored, write_facts
+from vigil.operators.facts import current_rows, read_facts, read_or_empty, write_facts
 from vigil.plans.lifecycle_jobs import ingest_batches
 
 
@@ -44,8 +44,8 @@ def test_rows_of_an_unfinished_load_are_not_seen(spark, tmp_path):
 
 
 def test_only_a_missing_table_counts_as_nothing_stored(spark, tmp_path):
-    assert read_if_stored(spark, f"{tmp_path}/absent") is None
+    assert read_or_empty(spark, f"{tmp_path}/absent", "id long").count() == 0
     (tmp_path / "broken").mkdir()
     (tmp_path / "broken" / "part-0.parquet").write_text("made up for the test: not a Parquet file")
     with pytest.raises(Exception):
-        read_if_stored(spark, f"{tmp_path}/broken")
+        read_or_empty(spark, f"{tmp_path}/broken", "id long").count()

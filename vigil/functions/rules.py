@@ -80,6 +80,7 @@ def hit_struct(h: Column, i: Column) -> Column:
         (auto_text.isNull() | auto_text.isin("true", "false")).alias("auto_login_valid"),
         hit_resolution(group, auto_login, excluded).alias("resolution"),
         (bypass_raw.isNotNull() & (bypass_raw != F.lit(""))).alias("bypassed"),
+        bypass_raw.alias("bypass_raw"),
         bypass_name.alias("bypass_name"),
         F.when(bypass_name.isNotNull(), F.lit("yes")).otherwise(F.lit("no")).alias("is_bypass"),
         has_exclusion.alias("has_exclusion"),
@@ -127,6 +128,36 @@ def payment_resolution(hits: Column) -> Column:
     )
 
 
+def rules_of_hits(hits: Column) -> Column:
+    """The different rules (kind, rule) that spare a payment's hits from review: bypass names and exclusion lists."""
+    bypass = F.transform(F.filter(hits, lambda x: x["bypassed"]), lambda x: F.struct(
+        F.lit("bypass").alias("kind"), x["bypass_raw"].alias("rule")))
+    exclusion = F.transform(F.filter(hits, _names_exclusion), lambda x: F.struct(
+        F.lit("exclusion").alias("kind"), x["exclusion_name_raw"].alias("rule")))
+    return F.array_distinct(F.concat(bypass, exclusion))
+
+
+def _names_exclusion(hit: Column) -> Column:
+    """Whether the hit's exclusion list has a name: a JSON string that is not empty."""
+    return hit["exclusion_name_list"].startswith('"') & (hit["exclusion_name_list"] != F.lit('""'))
+
+
+def carries_rule(hit: Column, kind: Column, rule: Column) -> Column:
+    """Whether a hit carries the given rule (see rules_of_hits)."""
+    bypass = (kind == "bypass") & hit["bypassed"] & (hit["bypass_raw"] == rule)
+    return bypass | ((kind == "exclusion") & _names_exclusion(hit) & (hit["exclusion_name_raw"] == rule))
+
+
+def without_rule(hits: Column, kind: Column, rule: Column) -> Column:
+    """The hits as they would be if one rule were switched off, with the fields that payment_resolution reads."""
+    def switched(x: Column) -> Column:
+        off = carries_rule(x, kind, rule)
+        plain = hit_resolution(x["president_group_raw"], x["auto_login"], F.lit(False))
+        return F.struct((x["bypassed"] & ~((kind == "bypass") & off)).alias("bypassed"),
+                        F.when((kind == "exclusion") & off, plain).otherwise(x["resolution"]).alias("resolution"))
+    return F.transform(hits, switched)
+
+
 def bypass_flag(hits: Column) -> Column:
     """'empty' without hits, 'yes' when any hit has a non-empty bypass name, else 'no'."""
     return (

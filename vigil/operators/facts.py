@@ -5,7 +5,8 @@ and load id, so no run touches the files of another. When all its tables are
 written, a run lists its batches in the table `loads`. Readers take each batch
 from the latest load that lists it. So ingesting one batch again replaces
 exactly that batch's rows, also on days that its new copy no longer has, and
-the rows of a run that failed half-way are never seen.
+the rows of a run that failed half-way are never seen. A load can hold several
+copies of a batch, told apart by the time they arrived; the last one counts.
 
 Stream micro-batches are partitioned by their own batch id instead and
 replace it when they are run again. Children are written before parents
@@ -23,6 +24,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FACT_TABLES = ("matches", "hits", "results")
+# Columns of the stored tables. They are given when reading, as a table without rows has no files to tell them.
+SCHEMAS = {
+    "results": """result_id string, date date, corr_id string, input_timestamp timestamp, output_timestamp timestamp,
+        payment_type string, resolution string, has_bypass string, list_codes array<string>, amount string,
+        payment_id string, payment_purpose string, account_debet string, account_credit string, currency string,
+        currency_control string, payer_inn string, payer_name string, payer_account_number string,
+        payer_document_type string, payer_bank_name string, payer_bank_account_number string,
+        receiver_account_number string, receiver_name string, receiver_inn string, receiver_bank_name string,
+        receiver_bank_account_number string, receiver_document_type string, input_kafka_partition int,
+        input_kafka_offset bigint, input_kafka_headers string, output_kafka_headers string, input_json string,
+        output_json string, batch_id bigint, record_index int, created_date timestamp, hit_count int""",
+    "hits": """result_id string, hit_index int, date date, timestamp timestamp, list_code string, name_figurant string,
+        president_group string, auto_login boolean, resolution string, bypass_name string, is_bypass string,
+        has_exclusion boolean, exclusion_phrase string, exclusion_name_list string, match_count int, hit_json string,
+        batch_id bigint""",
+    "matches": """result_id string, hit_index int, match_index int, date date, timestamp timestamp, algorithm string,
+        match_value string, match_payment_field string, match_payment_value string, match_json string, batch_id bigint""",
+    "dead_letters": """batch_id bigint, record_index int, received_at timestamp, error_code string, error_message string,
+        corr_id string, input_json string, output_json string, kafka_partition int, kafka_offset bigint,
+        input_timestamp_text string, output_timestamp_text string, raw_partition string, raw_offset string,
+        input_kafka_headers string, output_kafka_headers string, function_context string""",
+}
+LOAD_COLUMNS = "copy bigint, load_id bigint"
 LOAD_PARTITIONS = ("date", "load_id")
 STREAM_PARTITIONS = ("date", "batch_id")
 
@@ -71,8 +95,20 @@ def write_dead_letters(dead: DataFrame, root: str, key: str, value: int) -> None
 
 
 def finish_load(batches: DataFrame, root: str, load_id: int) -> None:
-    """List the batches of a load whose tables are all written; from now on readers see it."""
-    batches.select("batch_id").distinct().write.mode("overwrite").parquet(f"{root}/loads/load_id={load_id}")
+    """List the batches of a load whose tables are all written, with their copies if it has several; from now on readers see it."""
+    columns = [c for c in ("batch_id", "copy") if c in batches.columns]
+    batches.select(*columns).distinct().write.mode("overwrite").parquet(f"{root}/loads/load_id={load_id}")
+
+
+def finished_loads(spark: SparkSession, root: str) -> DataFrame:
+    """(batch_id, copy, load_id) of every finished load."""
+    return spark.read.schema(f"batch_id bigint, {LOAD_COLUMNS}").parquet(f"{root}/loads")
+
+
+def all_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Rows of one stored table from every finished load, replaced copies of batches included."""
+    rows = spark.read.schema(f"{SCHEMAS[name]}, {LOAD_COLUMNS}").parquet(f"{root}/{name}")
+    return rows.join(finished_loads(spark, root).select("load_id").distinct(), "load_id", "left_semi")
 
 
 def current_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -80,12 +116,11 @@ def current_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
 
     Only the ids of batches loaded more than once are compared with the rows.
     """
-    loads = spark.read.schema("batch_id bigint, load_id bigint").parquet(f"{root}/loads")
-    reloaded = loads.groupBy("batch_id").agg(F.max("load_id").alias("latest"), F.count("*").alias("copies")).filter(
+    newest = F.max(F.struct("load_id", "copy")).alias("latest")
+    reloaded = finished_loads(spark, root).groupBy("batch_id").agg(newest, F.count("*").alias("copies")).filter(
         "copies > 1").select(F.col("batch_id").alias("reloaded_id"), "latest")
-    rows = spark.read.parquet(f"{root}/{name}").join(loads.select("load_id").distinct(), "load_id", "left_semi")
-    replaced = (F.col("batch_id") == F.col("reloaded_id")) & (F.col("load_id") < F.col("latest"))
-    return rows.join(reloaded, replaced, "left_anti")
+    replaced = (F.col("batch_id") == F.col("reloaded_id")) & (F.struct("load_id", "copy") < F.col("latest"))
+    return all_rows(spark, root, name).join(reloaded, replaced, "left_anti").drop("copy")
 
 
 def read_facts(spark: SparkSession, root: str) -> Facts:
@@ -93,14 +128,14 @@ def read_facts(spark: SparkSession, root: str) -> Facts:
     return Facts(*(current_rows(spark, root, name).drop("load_id") for name in ("results", "hits", "matches")))
 
 
-def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at path, or None if nothing is stored there yet; any other failure is raised."""
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at path, without rows if nothing is stored there yet; any other failure is raised."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def rewrite_days(df: DataFrame, path: str, partition_by=LOAD_PARTITIONS) -> None:

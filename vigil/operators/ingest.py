@@ -400,10 +400,10 @@ def spread_for_parsing(latest: DataFrame, source: DataFrame) -> DataFrame:
 
 
 class Ingest:
-    """The staged DataFrames of one ingest over a set of batches."""
+    """The staged DataFrames of one ingest over a set of batches, with the latest or every copy of each."""
 
-    def __init__(self, batches: DataFrame):
-        self.parsed = parse_batches(spread_for_parsing(latest_batches(batches), batches))
+    def __init__(self, batches: DataFrame, every_copy: bool = False):
+        self.parsed = parse_batches(spread_for_parsing(batches if every_copy else latest_batches(batches), batches))
         self.envelopes = unpack(self.parsed)
         self.checked = check(self.envelopes)
         self.accepted = accepted(self.checked)

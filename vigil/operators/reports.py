@@ -279,3 +279,22 @@ def payments_on_lists(results: DataFrame, codes: Sequence[str], as_of, days: int
         & F.arrays_overlap(F.col("list_codes"), wanted)
     )
     return df.orderBy("result_id")
+
+
+def rule_impact(accepted: DataFrame) -> DataFrame:
+    """For each bypass name and exclusion list: hits and payments that carry it, and decisions that rest on it.
+
+    Takes accepted envelopes with their hits. Each rule is switched off alone, within
+    the row of its payment, so all rules are judged in one pass.
+    """
+    kind, rule, hits = F.col("r.kind"), F.col("r.rule"), F.col("hits")
+    carried = accepted.select("resolution", "hits", F.explode(rules.rules_of_hits(hits)).alias("r"))
+    judged = carried.select(
+        kind.alias("kind"), rule.alias("rule"), "resolution",
+        F.size(F.filter(hits, lambda x: rules.carries_rule(x, kind, rule))).alias("hits"),
+        rules.payment_resolution(rules.without_rule(hits, kind, rule)).alias("without"))
+    changed = F.col("without") != F.col("resolution")
+    return judged.groupBy("kind", "rule").agg(
+        F.sum("hits").cast("bigint").alias("hits"), F.count(F.lit(1)).cast("bigint").alias("payments"),
+        count_where(changed).alias("changed"), count_where(changed & (F.col("without") == "review")).alias("to_review"),
+    ).orderBy("kind", "rule")

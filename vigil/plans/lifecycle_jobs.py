@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from vigil.functions import json as J
 from vigil.functions import rules
 from vigil.functions.periods import period_filter, to_date
+from vigil.operators import arrivals as A
 from vigil.operators import ingest as I
 from vigil.operators import history as H
 from vigil.operators import lifecycle as L
 from vigil.operators import materialize as M
+from vigil.operators import nights as N
 from vigil.operators.facts import (
     Facts, current_rows, finish_load, new_load_id, read_facts, rewrite_days, write_dead_letters, write_facts,
 )
@@ -67,6 +69,16 @@ def batch_ingest(spark: SparkSession, root: str) -> DataFrame:
     return ingest_to(spark, root, new_run_dir(spark, "batch-ingest")).orderBy("batch_id")
 
 
+def append_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest all batches in order of arrival; per arrival, the results it removed and added."""
+    return A.append_batches(tables.screening_batches(spark, root), f"{new_run_dir(spark, 'append')}/facts")
+
+
+def replay_nights(spark: SparkSession, root: str, first=DEFAULT_START + dt.timedelta(days=1), last=DEFAULT_END) -> DataFrame:
+    """Per night of a month: results ingested, reported for the day before, purged and left."""
+    return N.replay_nights(ingest(spark, root).results, to_date(first), to_date(last)).orderBy("night")
+
+
 def select_for_replay(spark: SparkSession, root: str, partition: int | None = None, lo: int | None = None,
                       hi: int | None = None) -> DataFrame:
     """Dead letters with a known position, by input partition and inclusive offset range (any when not given)."""

@@ -145,3 +145,8 @@ def top_subjects(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, k: int = 1
     """Listed subjects with the most matches in the seven days before as_of."""
     ing = ingest(spark, root)
     return V.top_subjects(ing.results, ing.hits, ing.matches, as_of, k)
+
+
+def rule_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Payments whose decision rests on one bypass rule or exclusion list, per rule."""
+    return R.rule_impact(ingest(spark, root).accepted)
