@@ -74,7 +74,7 @@ def test_workbooks_are_complete_documents(spark):
     assert data_rows == len(ODD_TEXTS)
     m = {r["file_number"]: r for r in manifest.collect()}
     assert m[3]["data_rows"] == 1 and m[1]["first_line"] == 1 and m[3]["last_line"] == 5
-    sizes = {n: os.path.getsize(glob.glob(f"{out}/odd/file_number={n}/part-*")[0]) for n in docs}
+    sizes = {n: os.path.getsize(glob.glob(f"{out}/odd/file_number={n}/part=0/part-*")[0]) for n in docs}
     assert all(sizes[n] == m[n]["size_bytes"] for n in docs)
 
 

@@ -5,8 +5,9 @@ field names, then one row per data row, every text cell sanitised for XML.
 Rendering runs on executors: each data row becomes one line, rows are
 numbered in the report's order, split into files of at most `chunk` rows,
 and every file gets its own header and footer lines so that it is a
-complete document. Lines are written per file in order; nothing is
-gathered on the driver or in one task beyond one file's rows.
+complete document. A file is a folder of parts that follow each other by name:
+up to PART_ROWS data rows to a part, each written by a task of its own, so that no task
+holds a whole report, however long.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ HEADER = (
 )
 FOOTER = ("</Table>", "</Worksheet>", "</Workbook>")
 LAST = 1 << 62
+PART_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -86,11 +88,15 @@ def write_workbooks(lines: DataFrame, fields: Sequence[Field], sheet: str, path:
                                       for s, t in fixed]))
     frame = files.select(*keys, "file_number", fixed_lines.alias("x")).select(
         *keys, "file_number", "x.seq", "x.text")
-    data = lines.select(*keys, "file_number", F.col("line").alias("seq"), "text")
-    doc = frame.unionByName(data)
     parts = [*keys, "file_number"]
-    (doc.repartition(*parts).sortWithinPartitions(*parts, "seq").select(*parts, "text")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).text(path))
+    data = lines.select(*parts, F.col("line").alias("seq"), "text")
+    doc = frame.unionByName(data)
+    # The header goes with the first part and the footer with the last, so most files have one part.
+    bounds = data.groupBy(*parts).agg(F.min("seq").alias("_first"), F.max("seq").alias("_last"))
+    place = F.least(F.greatest("seq", "_first"), F.col("_last")) - F.col("_first")
+    dealt = doc.join(bounds, parts, "left").withColumn("part", F.coalesce(F.floor(place / PART_ROWS), F.lit(0)))
+    (dealt.repartition(*parts, "part").sortWithinPartitions(*parts, "part", "seq").select(*parts, "part", "text")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts, "part").text(path))
     return doc.groupBy(*parts).agg(
         F.sum(F.octet_length("text") + 1).cast("bigint").alias("size_bytes"),
         F.count_if((F.col("seq") >= 1) & (F.col("seq") < LAST)).cast("bigint").alias("data_rows"),
@@ -211,13 +217,6 @@ def file_name(code: str, created: Column, resolution: Column | None = None) -> C
     return F.concat(F.lit(f"{code}__"), F.date_format(created, "yyyyMMddHHmm"), F.lit(".xls"))
 
 
-def upsert_manifest(existing: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Replace the manifest rows of the runs in `new` (keyed by run and file number)."""
-    if existing is None:
-        return new
-    return existing.join(new.select("run_id").distinct(), "run_id", "left_anti").unionByName(new)
-
-
 def first_order(code: str) -> list[Column]:
     """Export order of a report: list code then name for subjects, the key columns otherwise."""
     return [F.col(c) for c in SHEETS[code][2]]

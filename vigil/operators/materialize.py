@@ -1,21 +1,26 @@
 """Materialising report runs: many runs per report type in one pass.
 
-A run names a report type, a period and parameters. Instead of looping over
-runs, the valid runs are exploded into (run_id, date) rows, the facts are
-joined to those rows on the day partition, and each report groups by
-run_id in front of its own keys. The run-day table is broadcast only when
-its counted size is under a bound; otherwise it is shuffle-joined.
+A run names a report type, a period and parameters. A payment lies on one day,
+so every counter of a period is the sum of its days: the facts are summed up
+once per day, and each run adds up the few daily rows of its period. No fact is
+read or joined per run. Only the review, which lists matches, joins its
+days to the facts; that table of days is broadcast only when its counted size is under a bound.
+
+Each materialisation writes a load of its own and then its run records. The
+latest record of a run says which load holds its rows, so a run
+made again replaces its rows even where none are left.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions import json as J
 from vigil.functions.periods import period_columns
 from vigil.operators import reports as R
 from vigil.operators import review as V
+from vigil.operators.facts import new_load_id, read_or_empty
 
 REPORT_CODES = ("totals", "totals_by_payment_type", "list_totals", "list_totals_by_payment_type", "figurants",
                 "review")
@@ -56,28 +61,25 @@ def run_days(requests: DataFrame, code: str) -> DataFrame:
     return req.select("run_id", days.alias("date"), "list_codes")
 
 
+def _daily(code: str, results: DataFrame, hits: DataFrame) -> tuple[DataFrame, list[str]]:
+    """One report for each day by itself, and the report's own keys."""
+    if code == "totals":
+        return R.report_totals(results, keys=["date"]), []
+    if code == "totals_by_payment_type":
+        return R.report_totals_by_payment_type(results, keys=["date"]), []
+    if code == "list_totals":
+        return R.report_list_totals(hits, keys=["date"]), ["list_code"]
+    if code == "list_totals_by_payment_type":
+        return R.report_list_totals_by_payment_type(hits, results, keys=["date"]), ["list_code"]
+    if code == "figurants":
+        return R.report_subjects(hits, keys=["date"]), list(R.SUBJECT_KEYS)
+    raise ValueError(f"unknown report type {code}")
+
+
 def report_rows(code: str, requests: DataFrame, results: DataFrame, hits: DataFrame,
                 matches: DataFrame) -> DataFrame:
     """Rows of every valid run of one report type, with run_id first."""
     days = _maybe_broadcast(run_days(requests, code))
-    keys = ["run_id"]
-    if code in ("totals", "totals_by_payment_type"):
-        facts = results.join(days.select("run_id", "date"), "date")
-        fn = R.report_totals if code == "totals" else R.report_totals_by_payment_type
-        rows = fn(facts, keys=keys)
-        runs = requests.filter(F.col("valid") & (F.col("report_code") == code)).select("run_id")
-        zeros = {c: 0 for c in rows.columns if c != "run_id"}
-        return runs.join(rows, "run_id", "left").fillna(zeros)
-    if code == "list_totals":
-        return R.report_list_totals(hits.join(days.select("run_id", "date"), "date"), keys=keys)
-    if code == "list_totals_by_payment_type":
-        return R.report_list_totals_by_payment_type(hits.join(days.select("run_id", "date"), "date"), results,
-                                                    keys=keys)
-    if code == "figurants":
-        facts = hits.join(days, "date")
-        wanted = F.col("list_codes")
-        facts = facts.filter(wanted.isNull() | (F.size(wanted) == 0) | F.array_contains(wanted, F.col("list_code")))
-        return R.report_subjects(facts.drop("list_codes"), keys=keys)
     if code == "review":
         wanted_days = _maybe_broadcast(days.select("date").distinct())
         res = results.join(wanted_days, "date", "left_semi")
@@ -86,7 +88,17 @@ def report_rows(code: str, requests: DataFrame, results: DataFrame, hits: DataFr
         keep = (F.col("resolution") == "all") | (
             F.col("resolution").isin("allow", "review", "deny") & (F.col("transaction_resolution") == F.col("resolution")))
         return rows.filter(keep).drop("resolution", "date")
-    raise ValueError(f"unknown report type {code}")
+    daily, keys = _daily(code, results, hits)
+    measures = [c for c in daily.columns if c not in ("date", *keys)]
+    per_day = daily.join(days, "date")
+    if code == "figurants":
+        wanted = F.col("list_codes")
+        per_day = per_day.filter(wanted.isNull() | (F.size(wanted) == 0) | F.array_contains(wanted, F.col("list_code")))
+    rows = per_day.groupBy("run_id", *keys).agg(*(F.sum(m).cast("bigint").alias(m) for m in measures))
+    if keys:
+        return rows
+    runs = requests.filter(F.col("valid") & (F.col("report_code") == code)).select("run_id")
+    return runs.join(rows, "run_id", "left").fillna(0, measures)
 
 
 def row_counts(requests: DataFrame, results: DataFrame, hits: DataFrame, matches: DataFrame,
@@ -100,11 +112,11 @@ def row_counts(requests: DataFrame, results: DataFrame, hits: DataFrame, matches
     return out
 
 
-def write_report_rows(code: str, rows: DataFrame, out_dir: str) -> str:
-    """Store a report's rows partitioned by run id, replacing those runs' partitions."""
-    path = f"{out_dir}/report_rows/{code}"
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
-    return path
+def stored_report_rows(spark: SparkSession, out_dir: str, code: str, schema: str) -> DataFrame:
+    """The stored rows of one report type under out_dir, each run's from its latest materialisation."""
+    latest = spark.read.parquet(f"{out_dir}/runs").groupBy("run_id").agg(F.max("load_id").alias("load_id"))
+    rows = read_or_empty(spark, f"{out_dir}/report_rows/{code}", f"{schema}, load_id bigint, run_id bigint")
+    return rows.join(latest, ["run_id", "load_id"], "left_semi").drop("load_id")
 
 
 def materialize(requests: DataFrame, results: DataFrame, hits: DataFrame, matches: DataFrame, out_dir: str,
@@ -115,13 +127,14 @@ def materialize(requests: DataFrame, results: DataFrame, hits: DataFrame, matche
     type ends as 'error' with no rows and does not stop the others.
     Returns the run records as written.
     """
-    spark = requests.sparkSession
+    spark, load_id = requests.sparkSession, new_load_id()
     counts = []
     for code in REPORT_CODES:
         if requests.filter(F.col("valid") & (F.col("report_code") == code)).limit(1).count() == 0:
             continue
         rows = report_rows(code, requests, results, hits, matches)
-        path = write_report_rows(code, rows, out_dir)
+        path = f"{out_dir}/report_rows/{code}/load_id={load_id}"
+        rows.write.mode("overwrite").partitionBy("run_id").parquet(path)
         # The schema is given because a report without rows leaves no files to infer it from.
         stored = spark.read.schema(rows.schema).parquet(path).groupBy("run_id").agg(F.count(F.lit(1)).cast("bigint").alias("stored_rows"))
         counts.append(stored)
@@ -140,5 +153,5 @@ def materialize(requests: DataFrame, results: DataFrame, hits: DataFrame, matche
         F.col("period_start").alias("start_date"), F.col("period_end").alias("end_date"), "initiator",
         "created_datetime", F.lit(as_of).cast("timestamp").alias("finished_datetime"),
     )
-    record.write.mode("overwrite").parquet(f"{out_dir}/runs")
-    return spark.read.parquet(f"{out_dir}/runs")
+    record.write.mode("overwrite").parquet(f"{out_dir}/runs/load_id={load_id}")
+    return spark.read.parquet(f"{out_dir}/runs/load_id={load_id}")

@@ -10,6 +10,7 @@ from vigil.operators import export as E
 from vigil.operators import materialize as M
 from vigil.operators import reports as R
 from vigil.operators import review as V
+from vigil.operators.report_store import recorded_files, write_run_files
 from vigil.functions.ordering import with_row_number
 from vigil.functions.text import control_codes, has_control, xml_text_error
 from vigil.plans.common import DEFAULT_AS_OF, DEFAULT_DAY, DEFAULT_LAST_DAY, DEFAULT_START, ingest, pick
@@ -125,58 +126,36 @@ def export_review(spark: SparkSession, root: str, day=DEFAULT_DAY, resolution: s
 
 
 def export_runs(spark: SparkSession, root: str, runs: DataFrame, out_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Export the rows of the given runs, one write per report type; returns the manifest rows.
+    """Export the reports of the given runs and put the files on record under out_dir; returns a status per run.
 
     Runs whose type has no exporter get no file and appear with status
     'unknown_type'; runs with an invalid period are reported with the error.
     """
     from vigil.plans.lifecycle_jobs import stored_facts
-    ing = stored_facts(spark, root, out_dir)
-    types = tables.report_types(spark, root)
-    requests = M.requests_of(runs, types, as_of)
-    manifests = []
-    for code in M.REPORT_CODES:
-        wanted = requests.filter(F.col("valid") & (F.col("report_code") == code))
-        if wanted.limit(1).count() == 0:
-            continue
-        sheet, fields, order = E.SHEETS[code]
-        rows = M.report_rows(code, requests, ing.results, ing.hits, ing.matches)
-        order_cols = [F.col(c) for c in order] or [F.col(fields[0].column)]
-        _, manifest = E.export_sheet(rows, fields, sheet, f"{out_dir}/files/{code}", order_cols, keys=["run_id"],
-                                     requests=wanted.select("run_id"),
-                                     chunk=100_000 if code == "review" else None)
-        named = manifest.join(wanted.select("run_id", "created_datetime", "resolution"), "run_id").select(
-            "run_id", F.col("file_number").cast("int"),
-            E.file_name(code, F.col("created_datetime"), F.col("resolution")).alias("file_name"),
-            F.lit("xls").alias("format"), "size_bytes", F.lit(1).alias("sheets"), "data_rows")
-        named.write.mode("append").parquet(f"{out_dir}/manifest_new")
-        manifests.append(code)
+    requests = M.requests_of(runs, tables.report_types(spark, root), as_of)
+    write_run_files(requests.filter("valid"), stored_facts(spark, root, new_run_dir(spark, "export-facts")), out_dir)
     status = F.when(F.col("report_code").isNull() | ~F.col("report_code").isin(*M.REPORT_CODES), F.lit("unknown_type")) \
         .when(~F.col("valid"), F.lit("error: invalid period")).otherwise(F.lit("created"))
-    requests.select("run_id", "report_code", status.alias("status")).write.mode("overwrite").parquet(
-        f"{out_dir}/export_status")
-    if manifests:
-        new = spark.read.parquet(f"{out_dir}/manifest_new")
-        E.upsert_manifest(None, new).write.mode("overwrite").parquet(f"{out_dir}/manifest")
-    return spark.read.parquet(f"{out_dir}/export_status")
+    return requests.select("run_id", "report_code", status.alias("status")).checkpoint(eager=True)
 
 
-def export_manifest(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Export every done run and record each written file."""
-    out_dir = new_run_dir(spark, "export-runs")
+def export_manifest(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Export every done run and return the record of all files; a run exported again replaces its files."""
+    out_dir = out_dir or new_run_dir(spark, "export-runs")
     runs = tables.report_runs(spark, root).filter(F.col("status") == "done")
     export_runs(spark, root, runs, out_dir, as_of)
-    return spark.read.parquet(f"{out_dir}/manifest").orderBy("run_id", "file_number")
+    return recorded_files(spark, out_dir).orderBy("run_id", "file_number")
 
 
 def export_missing_files(spark: SparkSession, root: str, date_from=DEFAULT_START, date_to=DEFAULT_LAST_DAY,
-                         as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Export the done runs starting in the inclusive range that have no file yet."""
-    out_dir = new_run_dir(spark, "export-missing")
+                         as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Export the done runs starting in the inclusive range that have no file on record under out_dir yet."""
+    out_dir = out_dir or new_run_dir(spark, "export-missing")
     runs = tables.report_runs(spark, root).filter(
         (F.col("status") == "done") & (F.col("start_date") >= F.lit(date_from).cast("date"))
         & (F.col("start_date") <= F.lit(date_to).cast("date")))
-    status = export_runs(spark, root, runs, out_dir, as_of)
+    missing = runs.join(recorded_files(spark, out_dir), F.col("id") == F.col("run_id"), "left_anti").checkpoint(eager=True)
+    status = export_runs(spark, root, missing, out_dir, as_of)
     return status.select("run_id", "report_code", "status").orderBy("run_id")
 
 

@@ -25,6 +25,7 @@ from vigil.operators import nights as N
 from vigil.operators.facts import (
     Facts, current_rows, finish_load, new_load_id, read_facts, rewrite_days, write_dead_letters, write_facts,
 )
+from vigil.operators.report_store import ReportStore, keep_up, refresh_list_totals, write_run_files
 from vigil.plans.common import DEFAULT_AS_OF, DEFAULT_END, DEFAULT_LAST_DAY, DEFAULT_START, ingest
 from vigil.session import new_run_dir
 from vigil.sources import tables
@@ -217,10 +218,14 @@ def stored_facts(spark: SparkSession, root: str, out_dir: str) -> Facts:
     return read_facts(spark, f"{out_dir}/facts")
 
 
-def _materialize(spark: SparkSession, root: str, runs: DataFrame, as_of, out_dir: str) -> DataFrame:
-    facts = stored_facts(spark, root, out_dir)
+def _materialize(spark: SparkSession, root: str, runs: DataFrame, as_of, out_dir: str, files: bool = False) -> DataFrame:
+    """Store the rows of the runs under out_dir and, if asked for, their export files, in place of earlier ones."""
+    facts = stored_facts(spark, root, new_run_dir(spark, "report-facts"))
     requests = M.requests_of(runs, tables.report_types(spark, root), as_of)
-    return M.materialize(requests, facts.results, facts.hits, facts.matches, out_dir, as_of)
+    records = M.materialize(requests, facts.results, facts.hits, facts.matches, out_dir, as_of)
+    if files:
+        write_run_files(requests, facts, out_dir)
+    return records
 
 
 def materialize_reports(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -230,14 +235,36 @@ def materialize_reports(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     return out.select("run_id", "report_code", "status", "ttl", "remove_date", "stored_rows").orderBy("run_id")
 
 
-def regenerate_reports(spark: SparkSession, root: str, run_ids=None, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Recompute the stored rows of given runs (all done runs by default) from their stored period."""
+def regenerate_reports(spark: SparkSession, root: str, run_ids=None, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Recompute given runs (all done runs by default) from their stored period; their rows and files under out_dir are replaced."""
     runs = tables.report_runs(spark, root)
     runs = runs.filter(F.col("status") == "done") if run_ids is None else runs.filter(F.col("id").isin(list(run_ids)))
-    out = _materialize(spark, root, runs, as_of, new_run_dir(spark, "regenerate"))
+    out = _materialize(spark, root, runs, as_of, out_dir or new_run_dir(spark, "regenerate"), files=True)
     return out.select("run_id", "report_code", "status", "stored_rows").orderBy("run_id")
 
 
+def _report_store(spark: SparkSession, root: str) -> ReportStore:
+    return ReportStore(tables.report_runs(spark, root), *(tables.read_table(spark, root, name) for name in ("stored_list_totals", "report_files")))
+
+
+def refresh_stored_reports(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Replace the stored list totals and files of finished runs by fresh ones; per run and list, what changed."""
+    out_dir = new_run_dir(spark, "refresh-reports")
+    facts = stored_facts(spark, root, out_dir)
+    changes, store = refresh_list_totals(_report_store(spark, root), tables.report_types(spark, root), facts, out_dir, as_of)
+    store.written(f"{out_dir}/store")
+    return changes.orderBy("run_id", "list_code")
+
+
+def report_store_upkeep(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Remove expired runs with their rows and files and write missing files; the outcome of each run."""
+    out_dir = new_run_dir(spark, "report-upkeep")
+    facts = stored_facts(spark, root, out_dir)
+    outcomes, store = keep_up(_report_store(spark, root), tables.report_types(spark, root), facts, out_dir, as_of)
+    store.written(f"{out_dir}/store")
+    return outcomes.orderBy("run_id")
+
+
 def _one_day_runs(runs: DataFrame) -> DataFrame:
     """Latest one-day system run per (type, start day)."""
     one_day = F.col("end_date").isNull() | (F.col("end_date") == F.col("start_date")) | (
@@ -270,13 +297,13 @@ def _day_requests(spark: SparkSession, root: str, first: dt.date, last: dt.date,
 
 
 def backfill_reports(spark: SparkSession, root: str, date_from=DEFAULT_START, date_to=DEFAULT_LAST_DAY,
-                     as_of=DEFAULT_AS_OF) -> DataFrame:
-    """All six reports for every day of an inclusive range, reusing one-day system runs."""
+                     as_of=DEFAULT_AS_OF, files: bool = False) -> DataFrame:
+    """All six reports for every day of an inclusive range, reusing one-day system runs; with their files if asked for."""
     out_dir = new_run_dir(spark, "backfill")
     grid = _day_requests(spark, root, to_date(date_from), to_date(date_to), as_of)
     grid.write.mode("overwrite").parquet(f"{out_dir}/requests")
     grid = spark.read.parquet(f"{out_dir}/requests")
-    runs = _materialize(spark, root, grid.drop("report_code", "day", "action"), as_of, out_dir)
+    runs = _materialize(spark, root, grid.drop("report_code", "day", "action"), as_of, out_dir, files)
     out = grid.select(F.col("id").alias("run_id"), "day", "report_code", "action").join(
         runs.select("run_id", "status", "stored_rows"), "run_id")
     message = F.when(F.col("status") == "done", F.lit(None).cast("string")).otherwise(F.lit("invalid period"))
@@ -287,5 +314,5 @@ def backfill_reports(spark: SparkSession, root: str, date_from=DEFAULT_START, da
 def nightly_reports(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The six system reports for the day before as_of."""
     day = to_date(as_of) - dt.timedelta(days=1)
-    out = backfill_reports(spark, root, day, day, as_of)
+    out = backfill_reports(spark, root, day, day, as_of, files=True)
     return out.select("report_code", "day", "action", "status", "stored_rows").orderBy("report_code")
