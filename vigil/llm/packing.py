@@ -184,14 +184,18 @@ def pack_sequences(docs: DataFrame, tokenizer: str, capacity: int = 2048, with_i
     or empty text is one end token. Repeated rows are packed each for itself,
     other columns are ignored, and no rows give no sequences.
     """
-    pieces = stored(tokenized_pieces(docs, tokenizer, capacity, with_ids), "pieces")
+    cut = tokenized_pieces(docs, tokenizer, capacity, with_ids)
+    table = stored(cut.withColumn("_piece", F.monotonically_increasing_id()) if with_ids else cut, "pieces")
+    # The ids stay out of the ranking and join their places once these are known.
+    pieces = table.drop("ids")
     shares = plan_packing({r[0]: r[1] for r in pieces.groupBy("length").count().collect()}, capacity)
     plan = docs.sparkSession.createDataFrame(shares or [Share(0, 0, 0, 1, 0, 0)], "of_length long, from_rank long, to_rank long, per_sequence long, first_sequence long, base long")
     ranked = running_total(pieces, ["length"], ["doc_id", "piece", "ids_crc32"], F.lit(1), "rank")
     own = (F.col("length") == F.col("of_length")) & (F.col("rank") >= F.col("from_rank")) & (F.col("rank") < F.col("to_rank"))
     place = F.col("rank") - F.col("from_rank")
-    return ranked.join(F.broadcast(plan), own).select(
+    placed = ranked.join(F.broadcast(plan), own).select(
         *pieces.columns,
         (F.col("first_sequence") + F.floor(place / F.col("per_sequence"))).alias("sequence_id"),
         (F.col("base") + place % F.col("per_sequence") * F.col("length")).alias("offset"),
     )
+    return placed.join(table.select("_piece", "ids"), "_piece").drop("_piece") if with_ids else placed

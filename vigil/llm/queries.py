@@ -18,6 +18,7 @@ from vigil.llm.quality import COUNTS, fit_quality, judge_quality
 from vigil.llm.repeated_bytes import repeat_digests
 from vigil.llm.repeated_passages import passage_digests
 from vigil.llm.sharding import shard_documents
+from vigil.llm.storage import small_table
 from vigil.llm.url_rules import judge_urls
 from vigil.llm.whitening import whiten_vectors
 from vigil.sources.tables import read_table
@@ -37,7 +38,7 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def judged_urls(spark: SparkSession, root: str) -> DataFrame:
     """Every page's url with the rule that decides and its verdict."""
-    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    rules = small_table(spark, URL_RULES, "host string, path string, verdict string")
     return judge_urls(read_table(spark, root, "pages"), rules)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.storage import running_total, stored
+from vigil.llm.storage import running_total, small_table, stored
 
 VALUE_BITS, TEXT_BITS, ROW_BITS = 24, 20, 18
 CODE_BITS = VALUE_BITS + TEXT_BITS + ROW_BITS
@@ -31,7 +31,7 @@ def _cuts(rows: DataFrame, nodes: dict[int, tuple[int, int]], tolerance: float)
         if not still:
             break
         width = shift + STEP_BITS
-        bounds = rows.sparkSession.createDataFrame([(n, low[n]) for n in still], "node long, low long")
+        bounds = small_table(rows.sparkSession, [(n, low[n]) for n in still], "node long, low long")
         near = rows.join(F.broadcast(bounds), "node").where((F.col("code") >= F.col("low")) & (F.col("code") < F.col("low") + (1 << width)))
         found: dict[int, list] = {n: [] for n in still}
         for r in near.groupBy("node", F.shiftright(F.col("code") - F.col("low"), shift).alias("bucket")).agg(F.sum("size").alias("size")).collect():
@@ -54,12 +54,12 @@ def _cuts(rows: DataFrame, nodes: dict[int, tuple[int, int]], tolerance: float)
 
 
 def shard_documents(docs: DataFrame, shards: int = 8, tolerance: float = 0.001) -> DataFrame:
-    """Put every document (doc_id, text, lang) into one of `shards` shards of nearly equal bytes.
+    """Put every document (doc_id, text) into one of `shards` shards of nearly equal bytes.
 
     Returns doc_id, size (UTF-8 bytes of the text and 1), text_crc32, shard and slot,
-    its place in the shard. The dimensions are the length and the language.
-    Equal texts share them, and stay together unless their group weighs more
-    than `tolerance` of the bytes at a cut; then the cut goes through the group. A null
+    its place in the shard. The dimensions are the length and the script, as bytes per
+    character. Both follow from the text, so equal texts lie together whatever their other columns say, unless
+    their group weighs more than `tolerance` of the bytes at a cut; then the cut goes through the group. A null
     text counts as empty; repeated rows are rows of their own; no rows give no rows.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -70,11 +70,11 @@ def shard_documents(docs: DataFrame, shards: int = 8, tolerance: float = 0.001)
             size.alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
             F.least(F.log2(size.cast("double")) / 40, F.lit(1.0)).alias("length"),
-            (_hash_bits(VALUE_BITS, "lang") / (1 << VALUE_BITS)).alias("language"),
+            (F.coalesce(F.try_divide(F.octet_length(text), F.char_length(text)), F.lit(1.0)) / 4).alias("script"),
         ),
         "sizes",
     )
-    dimensions = ("length", "language")
+    dimensions = ("length", "script")
     rows, nodes, leaves = table.withColumn("node", F.lit(1).cast("long")), {1: (0, shards)}, {}
     spread: dict[str, float] = {}
     tie = F.shiftleft(_hash_bits(TEXT_BITS, "text_crc32", "size"), ROW_BITS) + _hash_bits(ROW_BITS, "doc_id")
@@ -82,15 +82,15 @@ def shard_documents(docs: DataFrame, shards: int = 8, tolerance: float = 0.001)
         widths = rows.groupBy("node").agg(*(F.coalesce(F.max(d) - F.min(d), F.lit(0.0)).alias(d) for d in dimensions)).collect()
         spread = spread or {d: max([r[d] for r in widths] + [1e-9]) for d in dimensions}
         widest = {r["node"]: max(dimensions, key=lambda d, r=r: r[d] / spread[d]) for r in widths}
-        chosen = rows.sparkSession.createDataFrame([(n, dimensions.index(widest.get(n, "length"))) for n in nodes], "node long, dimension int")
-        value = F.when(F.col("dimension") == 0, F.col("length")).otherwise(F.col("language"))
+        chosen = small_table(rows.sparkSession, [(n, dimensions.index(widest.get(n, "length"))) for n in nodes], "node long, dimension int")
+        value = F.when(F.col("dimension") == 0, F.col("length")).otherwise(F.col("script"))
         place = F.least((value * (1 << VALUE_BITS)).cast("long"), F.lit((1 << VALUE_BITS) - 1))
         coded = rows.join(F.broadcast(chosen), "node", "left").withColumn("code", F.shiftleft(place, TEXT_BITS + ROW_BITS) + tie)
         cuts = _cuts(coded, nodes, tolerance)
-        sides = rows.sparkSession.createDataFrame(list(cuts.items()), "node long, cut long")
+        sides = small_table(rows.sparkSession, list(cuts.items()), "node long, cut long")
         right = F.when(F.col("code") >= F.col("cut"), 1).otherwise(0)
         rows = coded.join(F.broadcast(sides), "node", "left").withColumn("node", F.when(F.col("cut").isNull(), F.col("node")).otherwise(F.col("node") * 2 + right)).select(*table.columns, "node")
         nodes = {child: part for n, (first, many) in nodes.items() for child, part in ((2 * n, (first, many // 2)), (2 * n + 1, (first + many // 2, many - many // 2)))}
-    names = rows.sparkSession.createDataFrame(list(leaves.items()), "node long, shard int")
+    names = small_table(rows.sparkSession, list(leaves.items()), "node long, shard int")
     sharded = rows.join(F.broadcast(names), "node").select("doc_id", "size", "text_crc32", "shard")
     return running_total(sharded, ["shard"], ["doc_id", "text_crc32"], F.lit(1), "slot")

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.session import new_run_dir
@@ -10,6 +15,33 @@ from vigil.session import new_run_dir
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+_listed: ContextVar[list[str] | None] = ContextVar("listed", default=None)
+
+
+@contextmanager
+def listing(tables: list[str]) -> Iterator[None]:
+    """Add the folder of every table stored inside the block to `tables`."""
+    token = _listed.set(tables)
+    try:
+        yield
+    finally:
+        _listed.reset(token)
+
+
+def discard(spark: SparkSession, tables: list[str]) -> None:
+    """Remove stored tables that nothing reads any more, and take them off the list."""
+    while tables:
+        path = spark._jvm.org.apache.hadoop.fs.Path(tables.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few rows known to the driver, as a constant of the plan, so that no Python worker starts for them."""
+    names = [column.split()[0] for column in schema.split(", ")]
+    text = json.dumps([dict(zip(names, row)) for row in rows])
+    return spark.range(1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema.replace(' ', ':').replace(',:', ',')}>>")))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to the cluster's shared folder and read it back.
 
@@ -17,7 +49,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     and values that depend on the order of rows stay as they were. Shuffle files
     of the write are of no more use and are removed at once.
     """
-    spark, path = df.sparkSession, f"{new_run_dir(df.sparkSession, name)}/rows"
+    spark, folder = df.sparkSession, new_run_dir(df.sparkSession, name)
+    path = f"{folder}/rows"
+    if (tables := _listed.get()) is not None:
+        tables.append(folder)
     before = spark.conf.get(SHUFFLE_CLEANUP, "false")
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
