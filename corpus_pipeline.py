@@ -8,6 +8,8 @@ weights, and the mixture is packed into sequences of fixed length.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,11 @@ from vigil.llm.packing import pack_sequences
 from vigil.llm.quality import fit_quality, keep_quality
 from vigil.llm.queries import word_tokenizer
 from vigil.llm.repeated_bytes import remove_repeated_bytes
-from vigil.llm.storage import stored
+from vigil.llm.storage import discard, listing, stored
 from vigil.sources.tables import read_table
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def _counted(docs: DataFrame) -> DataFrame:
     """Bring the number of characters in line with the text."""
@@ -51,12 +55,26 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_sequences(docs, word_tokenizer(), with_ids=True)
 
 
+_inner_tables: list[str] = []
+
+
+def _stage(work: Stage) -> Stage:
+    """Free the space of the tables that the stage before made for itself, whose result is written by now."""
+
+    def begin(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        discard(spark, _inner_tables)
+        with listing(_inner_tables):
+            return work(spark, docs, sf_dir)
+
+    return begin
+
+
 STAGES = [
-    ("quality rules", keep_good_documents),
-    ("near duplicates", keep_one_of_each),
-    ("repeated text", drop_repeated_text),
-    ("source mixture", mix_to_weights),
-    ("packing", pack),
+    ("quality rules", _stage(keep_good_documents)),
+    ("near duplicates", _stage(keep_one_of_each)),
+    ("repeated text", _stage(drop_repeated_text)),
+    ("source mixture", _stage(mix_to_weights)),
+    ("packing", _stage(pack)),
 ]
 
 
@@ -65,4 +83,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), "corpus-stage")
+    discard(spark, _inner_tables)
     return docs
