@@ -75,18 +75,27 @@ def report_list_totals(hits: DataFrame, start=None, end=None, keys: Sequence[str
     return out.orderBy(*keys, "list_code")
 
 
+def typed_hits(accepted: DataFrame) -> DataFrame:
+    """Hits of accepted envelopes with the type of their payment, as far as the list reports need them."""
+    hits = accepted.select("result_id", "date", "payment_type", F.explode("hits").alias("h"))
+    return hits.select("result_id", "date", "payment_type", "h.list_code", "h.resolution", "h.is_bypass")
+
+
 def _hits_per_payment(hits: DataFrame, results: DataFrame, start, end, keys: Sequence[str]) -> DataFrame:
     """Hit counters per (keys, list, payment) with the payment's type.
 
-    Hits are reduced to one row per list and payment before the join, so
-    the join moves one row per payment and list instead of one per hit.
+    Hits of typed_hits carry the type. Stored hits are reduced to one row per list and
+    payment and then joined to the results, so the join moves one row per payment and list.
     """
     conds = hit_conditions(F.col("resolution"), F.col("is_bypass"))
+    counters = [count_where(conds[name]).alias(name) for name in HIT_COUNTERS]
     per_payment = in_period(hits, start, end).filter(F.col("list_code").isNotNull()).groupBy(
-        *keys, "list_code", "result_id", "date"
-    ).agg(*[count_where(conds[name]).alias(name) for name in HIT_COUNTERS])
+        *dict.fromkeys((*keys, "list_code", "result_id", "date"))
+    )
+    if "payment_type" in hits.columns:
+        return per_payment.agg(F.first("payment_type").alias("payment_type"), *counters)
     types = in_period(results, start, end).select("result_id", "date", "payment_type")
-    return per_payment.join(types, ["result_id", "date"], "inner")
+    return per_payment.agg(*counters).join(types, ["result_id", "date"], "inner")
 
 
 def report_list_totals_by_payment_type(hits: DataFrame, results: DataFrame, start=None, end=None,

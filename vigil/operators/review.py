@@ -1,19 +1,21 @@
 """The match-level review report and the reads built on it.
 
 One review row is one match of a hit of a payment whose resolution is not
-'empty', with the match, hit and payment fields side by side. The three
-fact tables are read for one day and joined on their keys plus the day, so
-each scan is pruned to that day's partition.
+'empty', with the match, hit and payment fields side by side. From accepted
+envelopes the rows are unfolded where the payment was parsed, without a join. From stored
+facts the three tables are read for one day and joined on their keys plus the day,
+so each scan is pruned to that day's partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions import json as J
 from vigil.functions import rules
 from vigil.functions.ordering import with_row_number
+from vigil.operators.ingest import HIT_COLUMNS, MATCH_COLUMNS, RESULT_COLUMNS
 from vigil.operators.reports import in_period
 
 REVIEW_COLUMNS = (
@@ -47,6 +49,19 @@ def _joined(results: DataFrame, hits: DataFrame, matches: DataFrame, start, end,
     return mat.join(hit, ["result_id", "hit_index", "date"]).join(res, ["result_id", "date"])
 
 
+def unfolded(accepted: DataFrame, start=None, end=None, keep_empty: bool = False) -> DataFrame:
+    """The columns of the joined facts for every match, straight from accepted envelopes."""
+    acc = in_period(accepted, start, end)
+    if not keep_empty:
+        acc = acc.filter(F.col("resolution") != F.lit("empty"))
+    payment = [c for c in RESULT_COLUMNS if c != "resolution"]
+    hits = acc.select(*payment, F.col("resolution").alias("transaction_resolution"), F.explode("hits").alias("h"))
+    hit = [f"h.{c}" for c in HIT_COLUMNS if c not in ("result_id", "date", "timestamp", "resolution", "match_count", "batch_id")]
+    matches = hits.select(*payment, "transaction_resolution", *hit, F.col("h.resolution").alias("figurant_resolution"), F.explode("h.matches").alias("m"))
+    kept = [c for c in matches.columns if c != "m"]
+    return matches.select(*kept, *(f"m.{c}" for c in MATCH_COLUMNS if c.startswith(("match_", "algorithm"))))
+
+
 def report_review(results: DataFrame, hits: DataFrame, matches: DataFrame, day=None, end=None,
                   extra: bool = False) -> DataFrame:
     """Review rows for a day (or a period when `end` is given), numbered per match.
@@ -55,7 +70,16 @@ def report_review(results: DataFrame, hits: DataFrame, matches: DataFrame, day=N
     The numbering window is partitioned by the join keys, so it reuses the
     join's partitioning instead of adding a shuffle.
     """
-    df = _joined(results, hits, matches, day, end, keep_empty=False)
+    w = Window.partitionBy("result_id", "date", "hit_index", "match_index").orderBy("output_timestamp")
+    return _review_rows(_joined(results, hits, matches, day, end, keep_empty=False), F.row_number().over(w), extra)
+
+
+def review_of(accepted: DataFrame, day=None, end=None, extra: bool = False) -> DataFrame:
+    """report_review over accepted envelopes, whose matches are unfolded once each."""
+    return _review_rows(unfolded(accepted, day, end), F.lit(1), extra)
+
+
+def _review_rows(df: DataFrame, rn: Column, extra: bool) -> DataFrame:
     figurant_id = F.concat_ws(":", "result_id", F.col("hit_index").cast("string"))
     df = df.select(
         "*",
@@ -64,8 +88,7 @@ def report_review(results: DataFrame, hits: DataFrame, matches: DataFrame, day=N
         F.concat_ws(":", figurant_id, F.col("match_index").cast("string")).alias("match_id"),
         F.col("output_timestamp").alias("message_timestamp"),
     )
-    w = Window.partitionBy("result_id", "date", "hit_index", "match_index").orderBy("message_timestamp")
-    df = df.withColumn("rn", F.row_number().over(w).cast("int"))
+    df = df.withColumn("rn", rn.cast("int"))
     cols = list(REVIEW_COLUMNS) + (list(EXTRA_PAYMENT_COLUMNS) + ["date"] if extra else [])
     return df.select(*cols)
 
@@ -84,9 +107,9 @@ def review_by_resolution(review: DataFrame, resolution: str = "review") -> DataF
     return df.filter(F.col("transaction_resolution") == F.lit(resolution))
 
 
-def review_from_raw(results: DataFrame, hits: DataFrame, matches: DataFrame, day) -> DataFrame:
-    """Review fields read from the stored raw JSON, every accepted payment included."""
-    df = _joined(results, hits, matches, day, None, keep_empty=True)
+def review_from_raw(accepted: DataFrame, day) -> DataFrame:
+    """Review fields read from the raw JSON, every accepted payment included."""
+    df = unfolded(accepted, day, keep_empty=True)
     h = rules.hit_struct(J.parse(F.col("hit_json")), F.col("hit_index"))
     doc = J.parse(F.col("input_json"))
     doc_types = F.transform(J.array_at(doc, "$.payerInfo.documents"), lambda d: J.get(d, "$.documentType"))
@@ -159,17 +182,12 @@ def number_in_page_order(rows: DataFrame, name: str = "row_number") -> DataFrame
     return with_row_number(rows, [F.col(c) for c in PAGE_ORDER], name)
 
 
-def top_subjects(results: DataFrame, hits: DataFrame, matches: DataFrame, as_of, k: int = 10,
-                 days: int = 7) -> DataFrame:
+def top_subjects(accepted: DataFrame, as_of, k: int = 10, days: int = 7) -> DataFrame:
     """Listed subjects with the most matches in the days before as_of; ties by name."""
     as_of_ts = F.lit(as_of).cast("timestamp")
     since = as_of_ts - F.make_dt_interval(F.lit(days))
-    day_range = (F.col("date") >= F.to_date(since)) & (F.col("date") <= F.to_date(as_of_ts))
-    recent = results.filter(day_range & (F.col("output_timestamp") >= since) & (F.col("output_timestamp") < as_of_ts))
-    per_hit = matches.filter(day_range).groupBy("result_id", "date", "hit_index").agg(
-        F.count(F.lit(1)).alias("n"))
-    named = per_hit.join(hits.filter(day_range).select("result_id", "date", "hit_index", "name_figurant"),
-                         ["result_id", "date", "hit_index"]).join(
-        recent.select("result_id", "date"), ["result_id", "date"], "left_semi")
-    counts = named.groupBy("name_figurant").agg(F.sum("n").cast("bigint").alias("matches"))
+    recent = accepted.filter((F.col("date") >= F.to_date(since)) & (F.col("date") <= F.to_date(as_of_ts))
+                             & (F.col("output_timestamp") >= since) & (F.col("output_timestamp") < as_of_ts))
+    hits = recent.select(F.explode("hits").alias("h")).select("h.name_figurant", "h.match_count").filter("match_count > 0")
+    counts = hits.groupBy("name_figurant").agg(F.sum("match_count").cast("bigint").alias("matches"))
     return counts.orderBy(F.col("matches").desc(), "name_figurant").limit(k)

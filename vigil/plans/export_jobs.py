@@ -25,7 +25,7 @@ REVIEW_TEXT_COLUMNS = ("corr_id", "algorithm", "match_value", "match_payment_fie
 
 def _review(spark: SparkSession, root: str, day) -> DataFrame:
     ing = ingest(spark, root)
-    return V.report_review(ing.results, ing.hits, ing.matches, day, extra=True)
+    return V.review_of(ing.accepted, day, extra=True)
 
 
 def sanitize_text(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
@@ -102,7 +102,7 @@ def export_list_totals(spark: SparkSession, root: str, start=None, end=None) ->
 def export_list_totals_by_payment_type(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Write list totals by payment type (31 columns) ordered by list code."""
     ing = ingest(spark, root)
-    rows = R.report_list_totals_by_payment_type(ing.hits, ing.results, start, end)
+    rows = R.report_list_totals_by_payment_type(R.typed_hits(ing.accepted), ing.results, start, end)
     return _export_lines(spark, "list_totals_by_payment_type", rows, "line list_code total_with_list")
 
 
@@ -164,9 +164,9 @@ CSV_REPORTS = {
     "report_totals": ("totals", lambda ing: R.report_totals(ing.results)),
     "report_totals_by_payment_type": ("totals_by_payment_type", lambda ing: R.report_totals_by_payment_type(ing.results)),
     "report_list_totals_by_payment_type": (
-        "list_totals_by_payment_type", lambda ing: R.report_list_totals_by_payment_type(ing.hits, ing.results)),
+        "list_totals_by_payment_type", lambda ing: R.report_list_totals_by_payment_type(R.typed_hits(ing.accepted), ing.results)),
     "report_subjects": ("figurants", lambda ing: R.report_subjects(ing.hits)),
-    "report_review": ("review", lambda ing: V.report_review(ing.results, ing.hits, ing.matches, DEFAULT_DAY)),
+    "report_review": ("review", lambda ing: V.review_of(ing.accepted, DEFAULT_DAY)),
 }
 
 

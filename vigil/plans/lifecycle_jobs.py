@@ -8,7 +8,9 @@ does not redo the work.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +72,27 @@ def batch_ingest(spark: SparkSession, root: str) -> DataFrame:
     return ingest_to(spark, root, new_run_dir(spark, "batch-ingest")).orderBy("batch_id")
 
 
+def ingest_throughput(spark: SparkSession, root: str, scale: float | None = None, cores: int | None = None) -> DataFrame:
+    """Records per second of an ingest of all batches into an empty store, with counts read from that store.
+
+    `scale` only labels the row; `cores` is how many the session has, unless given.
+    """
+    out_dir, begun = new_run_dir(spark, "throughput"), time.monotonic()
+    summary = ingest_to(spark, root, out_dir)
+    seconds = time.monotonic() - begun
+    facts = read_facts(spark, f"{out_dir}/facts")
+    count = F.count(F.lit(1)).cast("bigint")
+    refused = current_rows(spark, f"{out_dir}/facts", "dead_letters").filter(F.col("error_code") == I.BATCH_INVALID)
+    parts = [summary.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(name) for c, name in (
+        ("total_records", "records"), ("success_count", "accepted"), ("error_count", "rejected")))),
+        refused.agg(F.countDistinct("batch_id").alias("refused_batches")),
+        *(df.agg(count.alias(f"stored_{name}")) for name, df in facts.tables().items())]
+    # Every part is a single row.
+    row = reduce(DataFrame.crossJoin, parts)
+    return row.select(F.lit(scale).cast("double").alias("scale"), F.lit(cores or spark.sparkContext.defaultParallelism).cast("int").alias("cores"),
+                      "*", F.lit(seconds).alias("seconds"), (F.col("records") / F.lit(seconds)).alias("records_per_second"))
+
+
 def append_batches(spark: SparkSession, root: str) -> DataFrame:
     """Ingest all batches in order of arrival; per arrival, the results it removed and added."""
     return A.append_batches(tables.screening_batches(spark, root), f"{new_run_dir(spark, 'append')}/facts")

@@ -28,7 +28,7 @@ def report_list_totals_by_payment_type(spark: SparkSession, root: str, start=DEF
                                        end=DEFAULT_END) -> DataFrame:
     """Per list code: the six list measures overall and per payment type."""
     ing = ingest(spark, root)
-    return R.report_list_totals_by_payment_type(ing.hits, ing.results, start, end)
+    return R.report_list_totals_by_payment_type(R.typed_hits(ing.accepted), ing.results, start, end)
 
 
 def report_subjects(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END,
@@ -65,13 +65,13 @@ def payment_types(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
 def list_payment_rollup(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """List-by-payment-type measures with list subtotals and a grand total."""
     ing = ingest(spark, root)
-    return R.list_payment_rollup(ing.hits, ing.results, start, end)
+    return R.list_payment_rollup(R.typed_hits(ing.accepted), ing.results, start, end)
 
 
 def allow_rate_by_payment_type(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Hit measures per payment type with the allow share and a total row."""
     ing = ingest(spark, root)
-    return R.allow_rate_by_payment_type(ing.hits, ing.results, start, end)
+    return R.allow_rate_by_payment_type(R.typed_hits(ing.accepted), ing.results, start, end)
 
 
 def ingest_volume(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -103,7 +103,7 @@ def payments_on_lists(spark: SparkSession, root: str, codes=("4201", "2002"), as
 
 def _review(spark: SparkSession, root: str, day, end=None, extra: bool = False) -> DataFrame:
     ing = ingest(spark, root)
-    return V.report_review(ing.results, ing.hits, ing.matches, day, end, extra=extra)
+    return V.review_of(ing.accepted, day, end, extra=extra)
 
 
 def report_review(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
@@ -119,7 +119,7 @@ def review_by_resolution(spark: SparkSession, root: str, day=DEFAULT_DAY, resolu
 def review_from_raw(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
     """Review fields of a day read from the raw JSON."""
     ing = ingest(spark, root)
-    return V.review_from_raw(ing.results, ing.hits, ing.matches, day)
+    return V.review_from_raw(ing.accepted, day)
 
 
 def dedupe_review(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -144,7 +144,7 @@ def page_report(spark: SparkSession, root: str, day=DEFAULT_DAY, limit: int = 10
 def top_subjects(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
     """Listed subjects with the most matches in the seven days before as_of."""
     ing = ingest(spark, root)
-    return V.top_subjects(ing.results, ing.hits, ing.matches, as_of, k)
+    return V.top_subjects(ing.accepted, as_of, k)
 
 
 def rule_impact(spark: SparkSession, root: str) -> DataFrame:

@@ -79,3 +79,41 @@ def latency_percentiles(pairs: DataFrame, accuracy: int = 10000) -> DataFrame:
     return out.select("window_start", "pairs", F.col("p")[0].cast("double").alias("p50_ms"),
                       F.col("p")[1].cast("double").alias("p95_ms"),
                       F.col("p")[2].cast("double").alias("p99_ms"))
+
+
+def consumer_health(payments: DataFrame, responses: DataFrame, writes: DataFrame, wait: str = "5 minutes") -> DataFrame:
+    """Write times, write errors, pairing success and delay per five-minute window, with the worst alert level.
+
+    A window appears when it holds a write attempt or a payment. Percentiles are exact;
+    their state is at most the different values of five minutes.
+    """
+    percentile = lambda value, share: F.percentile(value, F.lit(share)).cast("double")
+    attempts = writes.groupBy(_window("began_at")).agg(
+        F.count(F.lit(1)).alias("writes"), count_where(F.col("status") == "error").alias("write_errors"),
+        *(percentile(F.col("duration_ms"), share / 100).alias(f"write_p{share}_ms") for share in (50, 95, 99)))
+    pairs = pair_messages(payments, responses, wait)
+    delays = keep_first(payments).select("corr_id", "msg_ts").join(
+        pairs.select("corr_id", delay_ms(pairs).alias("delay")), "corr_id", "left")
+    pairing = delays.groupBy(_window("msg_ts")).agg(
+        (F.count("delay") * F.lit(100.0) / F.count(F.lit(1))).alias("pair_pct"), percentile(F.col("delay"), 0.95).alias("delay_p95_ms"))
+    df = attempts.join(pairing, "window_start", "full").select(
+        "window_start", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("writes", "write_errors")),
+        (F.col("write_errors") * F.lit(100.0) / F.col("writes")).alias("error_pct"),
+        "write_p50_ms", "write_p95_ms", "write_p99_ms", "pair_pct", "delay_p95_ms")
+    write, error, pair, delay = (F.col(c) for c in ("write_p95_ms", "error_pct", "pair_pct", "delay_p95_ms"))
+    level = (F.when((write > 200) | (error > 1) | (pair < 95) | (delay > 10000), "critical")
+             .when((write >= 100) | (pair <= 98) | (delay >= 2000), "warning").otherwise("normal"))
+    return df.select("*", level.alias("level")).orderBy("window_start")
+
+
+def reconcile_writes(payments: DataFrame, responses: DataFrame, writes: DataFrame, wait: str = "5 minutes") -> DataFrame:
+    """Correlation ids whose write attempts do not fit their pairing: missing, failed, repeated or unpaired."""
+    pairs = pair_messages(payments, responses, wait).select("corr_id", F.lit(True).alias("paired"))
+    attempts = writes.groupBy("corr_id").agg(
+        F.count(F.lit(1)).alias("attempts"), count_where(F.col("status") == "success").alias("successes"),
+        F.min("began_at").alias("first_began"))
+    outcome = (F.when(F.col("paired").isNull(), "unpaired").when(F.col("attempts").isNull(), "missing")
+               .when(F.col("successes") == 0, "failed").when(F.col("successes") > 1, "repeated"))
+    df = pairs.join(attempts, "corr_id", "full").select("*", outcome.alias("outcome")).filter("outcome is not null")
+    return df.select("corr_id", "outcome", F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
+                     F.coalesce("successes", F.lit(0)).cast("bigint").alias("successes"), "first_began").orderBy("corr_id")
