@@ -2,8 +2,8 @@
 
 Every page scores its containers by the running text they hold and votes for
 the path (tags and classes, without numbers) of the best. The path with the
-most votes of a host then tells where the main text is on all its pages, and
-running text beside it in a page's own best container is kept too.
+most votes of a host then tells where the main text is on all its pages: all of it is
+kept, and beside it running text that is no menu, notice or the like.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigil.llm.storage import stored
 from vigil.llm.url_rules import host_of
 
 _TOKEN = re.compile(
@@ -43,6 +44,8 @@ _LEFT_OUT_NAMES = re.compile(
     re.I,
 )
 _LAYOUT_NAMES = re.compile(r"(?:^|[\s_-])(?:banner|header|masthead|menu|nav|navbar|navigation|share|sharing|sidebar|social|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Such a part of an article stays if it holds more running text than links: it is a section then, not a list of links.
+_SECTION_NAMES = re.compile(r"(?:^|[\s_-])related(?:$|[\s_-])", re.I)
 #: A container with such a name stays if it holds more than this share of the page's running text.
 _MOST_TEXT, _MOST_LAYOUT_TEXT = 0.95, 0.6
 _WEIGHTS = {"article": 1.5, "main": 1.3, "": 0.5, "body": 0.5}
@@ -67,7 +70,7 @@ class Page:
 
     def __init__(self, html: str):
         self.parent, self.path, self.weight, self.size, self.linked = [-1], [""], [_WEIGHTS[""]], [0], [0]
-        self.tag, self.out, self.most = [""], [False], [1.0]
+        self.tag, self.out, self.most, self.section = [""], [False], [1.0], [False]
         self.pieces: list[tuple[int, str | None]] = []
         stack, at, link = [("", 0)], 0, False
         tokens = list(_TOKEN.finditer(html))
@@ -107,7 +110,7 @@ class Page:
         """
         if not any(share < 1 for share in self.most):
             return
-        whole = self._summed(self.size)
+        whole, linked = self._summed(self.size), self._summed(self.linked)
         articles = [n if tag == "article" and not out else 0 for n, tag, out in zip(whole, self.tag, self.out)]
         plain = [n for n, share in zip(self.size, self.most) if share == 1]
         least = max(1, max(articles + plain) / 4)
@@ -116,6 +119,7 @@ class Page:
             holds[self.parent[i]] = holds[self.parent[i]] or holds[i]
         for i in range(1, len(holds)):
             named = self.most[i] < 1 and not holds[i] and whole[i] <= self.most[i] * whole[0]
+            named = named and not (self.section[i] and whole[i] > linked[i])
             self.out[i] = self.out[i] or named or self.out[self.parent[i]]
 
     def _open(self, tag: str, attributes: str, stack: list[tuple[str, int]]) -> tuple[str, int]:
@@ -129,6 +133,7 @@ class Page:
         label = re.sub(r"\d+", "", found.get("class", "").split(" ")[0])
         named = tag not in ("body", "article", "main")
         self.most.append(_MOST_TEXT if named and _LEFT_OUT_NAMES.search(names) else _MOST_LAYOUT_TEXT if named and _LAYOUT_NAMES.search(names) else 1.0)
+        self.section.append(bool(_SECTION_NAMES.search(names)) and any(x[0] in ("article", "main") for x in stack))
         self.tag.append(tag)
         self.out.append(out)
         self.parent.append(around)
@@ -148,19 +153,18 @@ class Page:
         return max(range(len(self.size)), key=lambda i: (self.size[i] * self.weight[i], i))
 
     def text(self, path: str | None) -> str:
-        """Text of the containers on `path` and of the best one; where the path holds less than half as much, of the best one alone.
+        """Text of the containers on `path`, and all running text beside them that is not left out.
 
-        Beside the path, containers that hold little but links are left out.
+        Where the path holds less than half as much as the page's own best container, that
+        one takes its place. Beside it, containers that hold little but links are left out.
         """
         best = self.best()
         inside = [path is not None and p == path for p in self.path]
-        beside = [i == best for i in range(len(self.path))]
         if 2 * sum(n for n, chosen in zip(self.size, inside) if chosen) < self.size[best] or not any(inside):
-            inside = beside[:]
+            inside = [i == best for i in range(len(self.path))]
         for i in range(1, len(inside)):
             inside[i] = inside[i] or inside[self.parent[i]]
-            beside[i] = beside[i] or beside[self.parent[i]]
-        inside = [on or (near and self.linked[i] <= 4 * self.own[i]) for i, (on, near) in enumerate(zip(inside, beside))]
+        inside = [on or self.linked[i] <= 4 * self.own[i] for i, on in enumerate(inside)]
         lines: list[str] = [""]
         for place, piece in self.pieces:
             if piece is None:
@@ -186,7 +190,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array([p.path[p.best()] for p in found], pa.string())], ["host", "path"])
 
     votes = pages.select("host", "html").mapInArrow(vote, "host string, path string").groupBy("host", "path").count()
-    winners = votes.groupBy("host").agg(F.max_by("path", F.struct("count", "path")).alias("path"))
+    # Stored, so that Spark knows its size: a small table is sent to the pages, and a large one lets a common host be split.
+    winners = stored(votes.groupBy("host").agg(F.max_by("path", F.struct("count", "path")).alias("path")), "host-paths")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.kernels import blocks, mix, words
-from vigil.llm.storage import running_total, stored
+from vigil.llm.storage import own_names, running_total, stored
 
 SLOTS_PER_TASK_ROW = 1 << 16
 
@@ -158,6 +158,7 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
     return mix_rows(numbered(docs), **options).drop("_row")
 
 
+@own_names
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixture as documents: the rows of `docs`, each as often as any of its words is taken.
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.kernels import Block, SpanHash, blocks, signed, words
-from vigil.llm.storage import stored, text_key
+from vigil.llm.storage import own_names, stored, text_key
 
 #: Hash slots in which shingles are counted to order them. Bounds what is sent to the tasks.
 SLOTS = 1 << 22
@@ -193,6 +193,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     return sets.join(firsts, ["n", "digest"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
+@own_names
 def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The rows of `docs` with one document of each component, the one with the smallest doc_id.
 

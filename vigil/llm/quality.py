@@ -182,7 +182,10 @@ def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def keep_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose text passes."""
+    """The rows of `docs`, with all their columns, whose text passes.
+
+    Null and empty texts fail, repeated rows stay or go together, and no rows give no rows.
+    """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):

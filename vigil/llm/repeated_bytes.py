@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.kernels import Block, SpanHash, anchors, blocks, covered, signed
-from vigil.llm.storage import stored, text_key, with_company
+from vigil.llm.storage import own_names, stored, text_key, with_company
 
 ANCHOR_BYTES = 32
 NEIGHBOURS = 16
@@ -131,6 +131,7 @@ def cut_repeats(repeats: Repeats, window: int = 400, as_text: bool = False) -> D
     return repeats.texts.join(listed, "key").mapInArrow(cut, f"key long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}")
 
 
+@own_names
 def remove_repeated_bytes(docs: DataFrame, window: int = 400) -> DataFrame:
     """The rows of `docs` without any byte that lies in a repeated window.
 

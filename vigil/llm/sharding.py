@@ -8,6 +8,8 @@ bucket that is cut weighs next to nothing.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,22 +17,21 @@ from vigil.llm.storage import running_total, small_table, stored
 
 VALUE_BITS, TEXT_BITS, ROW_BITS = 24, 20, 18
 CODE_BITS = VALUE_BITS + TEXT_BITS + ROW_BITS
-STEP_BITS = 12
+# Histograms get finer in these steps: how many low bits of the code a bucket spans. At ROW_BITS it holds one text.
+SPANS = (CODE_BITS, 50, 38, 26, ROW_BITS, 6, 0)
 
 
 def _hash_bits(bits: int, *columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << bits))
 
 
-def _cuts(rows: DataFrame, nodes: dict[int, tuple[int, int]], tolerance: float) -> dict[int, int]:
+def _cuts(rows: DataFrame, nodes: dict[int, tuple[int, int]], tolerance: float, split_above: float) -> dict[int, int]:
     """For each node with (first shard, shards), the code below which rows go left."""
     low, cuts, weight, below = dict.fromkeys(nodes, 0), {}, {}, dict.fromkeys(nodes, 0)
-    for shift in range(CODE_BITS - STEP_BITS, -STEP_BITS, -STEP_BITS):
-        shift = max(shift, 0)
+    for width, shift in pairwise(SPANS):
         still = [n for n in nodes if n not in cuts]
         if not still:
             break
-        width = shift + STEP_BITS
         bounds = small_table(rows.sparkSession, [(n, low[n]) for n in still], "node long, low long")
         near = rows.join(F.broadcast(bounds), "node").where((F.col("code") >= F.col("low")) & (F.col("code") < F.col("low") + (1 << width)))
         found: dict[int, list] = {n: [] for n in still}
@@ -47,19 +48,19 @@ def _cuts(rows: DataFrame, nodes: dict[int, tuple[int, int]], tolerance: float)
                     break
                 below[n] += size
             at = low[n] + (bucket << shift)
-            if size <= tolerance * total or not shift:
+            if size <= (split_above if shift == ROW_BITS else tolerance) * total or not shift:
                 cuts[n] = at + (1 << shift) * (want - below[n] > below[n] + size - want)
             low[n] = at
     return cuts
 
 
-def shard_documents(docs: DataFrame, shards: int = 8, tolerance: float = 0.001) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 8, tolerance: float = 0.001, split_above: float = 0.005) -> DataFrame:
     """Put every document (doc_id, text) into one of `shards` shards of nearly equal bytes.
 
     Returns doc_id, size (UTF-8 bytes of the text and 1), text_crc32, shard and slot,
     its place in the shard. The dimensions are the length and the script, as bytes per
     character. Both follow from the text, so equal texts lie together whatever their other columns say, unless
-    their group weighs more than `tolerance` of the bytes at a cut; then the cut goes through the group. A null
+    their group weighs more than `split_above` of the bytes at a cut; then the cut goes through the group. A null
     text counts as empty; repeated rows are rows of their own; no rows give no rows.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -86,7 +87,7 @@ def shard_documents(docs: DataFrame, shards: int = 8, tolerance: float = 0.001)
         value = F.when(F.col("dimension") == 0, F.col("length")).otherwise(F.col("script"))
         place = F.least((value * (1 << VALUE_BITS)).cast("long"), F.lit((1 << VALUE_BITS) - 1))
         coded = rows.join(F.broadcast(chosen), "node", "left").withColumn("code", F.shiftleft(place, TEXT_BITS + ROW_BITS) + tie)
-        cuts = _cuts(coded, nodes, tolerance)
+        cuts = _cuts(coded, nodes, tolerance, split_above)
         sides = small_table(rows.sparkSession, list(cuts.items()), "node long, cut long")
         right = F.when(F.col("code") >= F.col("cut"), 1).otherwise(0)
         rows = coded.join(F.broadcast(sides), "node", "left").withColumn("node", F.when(F.col("cut").isNull(), F.col("node")).otherwise(F.col("node") * 2 + right)).select(*table.columns, "node")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,6 +63,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def own_names(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For operators that return the columns of `docs`: they see those they don't read under numbers, so no name clashes with their own."""
+
+    @wraps(operator)
+    def renamed(docs: DataFrame, *arguments, **options) -> DataFrame:
+        names = [c if c in ("doc_id", "text", "source") else f"other {i}" for i, c in enumerate(docs.columns)]
+        return operator(docs.toDF(*names), *arguments, **options).toDF(*docs.columns)
+
+    return renamed
+
+
 def text_key() -> Column:
     """Tells documents (doc_id, text) apart; rows with equal id and text are one document to what follows."""
     return F.xxhash64("doc_id", "text")
