@@ -8,9 +8,10 @@ import os
 import tempfile
 import xml.etree.ElementTree as ET
 
+import pytest
 from pyspark.sql import functions as F
 
-from vigil.functions.text import control_codes, has_control, sanitize, xml_text_error
+from vigil.functions.text import clean, control_codes, has_control, sanitize, xml_text_error
 from vigil.operators import export as E
 
 NS = {"ss": "urn:schemas-microsoft-com:office:spreadsheet"}
@@ -78,6 +79,27 @@ def test_workbooks_are_complete_documents(spark):
     assert all(sizes[n] == m[n]["size_bytes"] for n in docs)
 
 
+def test_workbooks_read_back(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(E, "PART_ROWS", 2)
+    texts = [*(v for _, v in ODD_TEXTS), "&amp;lt; <b>", "", "\u2028 \u0085 end"]
+    rows = spark.createDataFrame([(day, f"{i}", v) for day in ("a", "b") for i, v in enumerate(texts * (1 + (day == "b")))], "day string, k string, name string")
+    fields = (E.Field("k", "Key"), E.Field("name", "Name"))
+    requests = spark.createDataFrame([("a",), ("b",), ("none",)], "day string")
+    lines, _ = E.export_sheet(rows, fields, "Odd", f"{tmp_path}/odd", [F.col("k"), F.col("name")], keys=["day"], requests=requests, chunk=5)
+    expected = {(r["day"], r["line"], r["file_number"], r["k"], r["c"]) for r in lines.select("*", clean(F.col("name")).alias("c")).collect()}
+    read = E.read_workbooks(spark, f"{tmp_path}/odd", fields, "Odd", ["day"])
+    assert {(r["day"], r["line"], r["file_number"], *r["cells"]) for r in read.collect()} == expected and len(expected) == 24
+    part = glob.glob(f"{tmp_path}/odd/day=none/file_number=1/part=0/part-*")[0]
+    os.remove(os.path.join(os.path.dirname(part), f".{os.path.basename(part)}.crc"))
+    with open(part, encoding="utf-8") as file:
+        text = file.read()
+    for broken in (text.replace("</Table>", "<Row>", 1), text.replace("name", "other"), text.replace("</Workbook>\n", "")):
+        with open(part, "w", encoding="utf-8") as file:
+            file.write(broken)
+        with pytest.raises(ValueError, match="not a complete workbook"):
+            E.read_workbooks(spark, f"{tmp_path}/odd", fields, "Odd", ["day"])
+
+
 def test_empty_report_gives_header_only_file(spark):
     out = tempfile.mkdtemp(prefix="vigil-export-")
     rows = spark.createDataFrame([], "list_code string, total long")

@@ -16,10 +16,22 @@ XML_ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("
 CONTROL_CHARS = r"[\x{00}-\x{08}\x{0B}\x{0C}\x{0E}-\x{1F}]"
 
 
-def sanitize(col: Column) -> Column:
-    """Null to '', drop unprintable characters, fold line-break runs to a space, escape XML."""
+def clean(col: Column) -> Column:
+    """Null to '', drop unprintable characters, fold line-break runs to a space."""
     text = F.regexp_replace(F.coalesce(col.cast("string"), F.lit("")), UNPRINTABLE, "")
-    text = F.regexp_replace(text, LINE_BREAKS, " ")
+    return F.regexp_replace(text, LINE_BREAKS, " ")
+
+
+def unescape(text: Column) -> Column:
+    """Text with the entities of XML_ESCAPES resolved."""
+    for char, entity in reversed(XML_ESCAPES):
+        text = F.replace(text, F.lit(entity), F.lit(char))
+    return text
+
+
+def sanitize(col: Column) -> Column:
+    """The cleaned text with XML characters escaped."""
+    text = clean(col)
     for char, entity in XML_ESCAPES:
         text = F.replace(text, F.lit(char), F.lit(entity))
     return text

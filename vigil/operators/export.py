@@ -15,11 +15,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.ordering import with_row_number
-from vigil.functions.text import sanitize
+from vigil.functions.text import sanitize, unescape
 
 HEADER = (
     '<?xml version="1.0" encoding="UTF-8"?>',
@@ -56,6 +56,12 @@ def _header_row(texts: Sequence[str]) -> str:
     return f'<Row ss:StyleID="header">{cells}</Row>'
 
 
+def _head(fields: Sequence[Field], sheet: str) -> list[str]:
+    """The lines of a workbook before its data."""
+    return [*HEADER, f'<Worksheet ss:Name="{sheet}"><Table>', _header_row([f.caption for f in fields]),
+            _header_row([f.camel for f in fields])]
+
+
 def render_lines(rows: DataFrame, fields: Sequence[Field], order: Sequence[Column], keys: Sequence[str] = (),
                  chunk: int | None = None) -> DataFrame:
     """Data lines: keys, line (1-based per key), file_number, text."""
@@ -81,8 +87,7 @@ def write_workbooks(lines: DataFrame, fields: Sequence[Field], sheet: str, path:
     files for reports without rows.
     """
     keys = [c for c in files.columns if c != "file_number"]
-    head = [*HEADER, f'<Worksheet ss:Name="{sheet}"><Table>', _header_row([f.caption for f in fields]),
-            _header_row([f.camel for f in fields])]
+    head = _head(fields, sheet)
     fixed = [(i - len(head), t) for i, t in enumerate(head)] + [(LAST + i, t) for i, t in enumerate(FOOTER)]
     fixed_lines = F.explode(F.array(*[F.struct(F.lit(s).cast("bigint").alias("seq"), F.lit(t).alias("text"))
                                       for s, t in fixed]))
@@ -129,6 +134,35 @@ def export_sheet(rows: DataFrame, fields: Sequence[Field], sheet: str, path: str
     return lines, manifest
 
 
+DATA_ROW = r'^<Row>(<Cell><Data ss:Type="(String|Number)">([^<&]|&(amp|lt|gt|quot|apos);)*+</Data></Cell>)*+</Row>$'
+
+
+def read_workbooks(spark: SparkSession, path: str, fields: Sequence[Field], sheet: str, keys: Sequence[str]) -> DataFrame:
+    """The data rows of written workbooks: keys, file_number, line (running on over the files of a key) and cells.
+
+    Cells are as a reader of the file sees them. The parts of a file are read side by
+    side. Every file must be a complete document, with its header, both header rows, well-formed rows
+    and its footer in their places; otherwise ValueError is raised.
+    """
+    file, head = [*keys, "file_number"], _head(fields, sheet)
+    text = spark.read.text(path).select(*file, "part", F.col("_metadata.file_name").alias("name"), F.col("_metadata.file_block_start").alias("block"),
+                                        F.monotonically_increasing_id().alias("id"), "value")
+    numbered = with_row_number(text, [F.col(c) for c in (*file, "part", "name", "block", "id")], "n")
+    files = numbered.groupBy(*file).agg(F.min("n").alias("first"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy(*keys).orderBy("file_number").rowsBetween(Window.unboundedPreceding, -1)
+    frame = len(head) + len(FOOTER)
+    files = files.withColumn("before", F.coalesce(F.sum(F.col("lines") - frame).over(earlier), F.lit(0)))
+    place, left = F.col("n") - F.col("first"), F.col("first") + F.col("lines") - F.col("n")
+    fixed = F.when(place < len(head), F.get(F.array(*map(F.lit, head)), place.cast("int"))).when(
+        left <= len(FOOTER), F.get(F.array(*map(F.lit, FOOTER)), (len(FOOTER) - left).cast("int")))
+    rows = numbered.join(files, file).select(*file, "value", fixed.alias("fixed"), (F.col("before") + place - len(head) + 1).alias("line"))
+    broken = rows.filter(~F.coalesce(F.col("value") == F.col("fixed"), F.col("value").rlike(DATA_ROW)))
+    if (first := broken.head()) is not None:
+        raise ValueError(f"not a complete workbook: {first['value'][:200]!r} in {[first[c] for c in file]}")
+    cells = F.regexp_extract_all("value", F.lit('">([^<]*)</Data>'), 1)
+    return rows.filter("fixed is null").select(*file, "line", F.transform(cells, unescape).alias("cells"))
+
+
 def export_csv(rows: DataFrame, path: str, order: Sequence[Column]) -> DataFrame:
     """Write rows as CSV with a header line, in order; returns the rows as text with line numbers.
 
@@ -191,11 +225,11 @@ SUBJECT_FIELDS = (
 REVIEW_FIELDS = tuple(Field(c, c.replace("_", " ").capitalize()) for c in (
     "corr_id", "message_timestamp", "algorithm", "match_value", "match_payment_field", "match_payment_value",
     "list_code", "name_figurant", "president_group", "auto_login", "has_exclusion", "exclusion_phrase",
-    "exclusion_name_list", "is_bypass", "transaction_resolution", "figurant_resolution", "payment_type",
-    "payment_id", "payment_purpose", "account_debet", "account_credit", "amount", "currency", "currency_control",
-    "payer_inn", "payer_name", "payer_account_number", "payer_document_type", "payer_bank_name",
-    "payer_bank_account_number", "receiver_inn", "receiver_name", "receiver_account_number",
-    "receiver_bank_name", "receiver_bank_account_number",
+    "exclusion_name_list", "is_bypass", "transaction_resolution", "figurant_resolution", "payment_id",
+    "payment_purpose", "account_debet", "account_credit", "payer_inn", "payer_name", "payer_account_number",
+    "payer_document_type", "payer_bank_name", "payer_bank_account_number", "receiver_account_number",
+    "receiver_name", "receiver_inn", "receiver_bank_name", "receiver_bank_account_number",
+    "receiver_document_type", "amount", "currency", "currency_control",
 ))
 
 SHEETS = {

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.functions.periods import normalise
 from vigil.functions.text import sanitize
 from vigil.operators import export as E
 from vigil.operators import materialize as M
@@ -12,8 +13,8 @@ from vigil.operators import reports as R
 from vigil.operators import review as V
 from vigil.operators.report_store import recorded_files, write_run_files
 from vigil.functions.ordering import with_row_number
-from vigil.functions.text import control_codes, has_control, xml_text_error
-from vigil.plans.common import DEFAULT_AS_OF, DEFAULT_DAY, DEFAULT_LAST_DAY, DEFAULT_START, ingest, pick
+from vigil.functions.text import clean, control_codes, has_control, xml_text_error
+from vigil.plans.common import DEFAULT_AS_OF, DEFAULT_DAY, DEFAULT_END, DEFAULT_LAST_DAY, DEFAULT_START, ingest, pick
 from vigil.session import new_run_dir
 from vigil.sources import tables
 
@@ -125,6 +126,20 @@ def export_review(spark: SparkSession, root: str, day=DEFAULT_DAY, resolution: s
                     F.coalesce("last_line", F.lit(0)).cast("bigint").alias("last_line")).orderBy("file_number")
 
 
+def review_export_roundtrip(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END, chunk: int = 100_000) -> DataFrame:
+    """Write the review workbooks of every day of a period, read them back and compare each cell with its source."""
+    path, (first, last) = f"{new_run_dir(spark, 'export')}/review", normalise(start, end)
+    rows = V.review_by_resolution(V.review_of(ingest(spark, root).accepted, first, last, extra=True), "all")
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.date_sub(F.lit(last), 1))).alias("date"))
+    sheet, fields, order = E.SHEETS["review"]
+    lines, _ = E.export_sheet(rows, fields, sheet, path, [F.col(c) for c in order], keys=["date"], requests=days, chunk=chunk)
+    source = lines.select("date", "line", F.array(*(clean(F.col(f.column)) for f in fields)).alias("source"))
+    read = E.read_workbooks(spark, path, fields, sheet, ["date"]).join(source, ["date", "line"], "left")
+    return read.select(F.col("date").alias("day"), F.col("file_number").cast("int"), F.col("line").cast("bigint"),
+                       *(F.get("cells", F.lit(i)).alias(f.column) for i, f in enumerate(fields)),
+                       F.coalesce(F.col("cells") == F.col("source"), F.lit(False)).alias("equal")).orderBy("day", "line")
+
+
 def export_runs(spark: SparkSession, root: str, runs: DataFrame, out_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Export the reports of the given runs and put the files on record under out_dir; returns a status per run.
 
