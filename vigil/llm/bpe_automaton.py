@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from vigil.llm.kernels import blocks
 from vigil.llm.packing import WordTokenizer
 
-KNOWN_ARCS = 1 << 20
+KNOWN_ARCS = 1 << 18
 
 
 class TokenAutomaton:
