@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vigil.functions import json as J
 from vigil.functions import rules
 from vigil.functions.measures import (
-    HIT_COUNTERS, LIST_MEASURES, PAYMENT_COUNTERS, PAYMENT_TYPE_PREFIXES,
+    HIT_COUNTERS, PAYMENT_COUNTERS, PAYMENT_TYPE_PREFIXES,
     count_where, hit_conditions, payment_conditions, percent,
 )
 from vigil.functions.periods import period_filter

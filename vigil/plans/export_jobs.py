@@ -12,7 +12,6 @@ from vigil.operators import materialize as M
 from vigil.operators import reports as R
 from vigil.operators import review as V
 from vigil.operators.report_store import recorded_files, write_run_files
-from vigil.functions.ordering import with_row_number
 from vigil.functions.text import clean, control_codes, has_control, xml_text_error
 from vigil.plans.common import DEFAULT_AS_OF, DEFAULT_DAY, DEFAULT_END, DEFAULT_LAST_DAY, DEFAULT_START, ingest, pick
 from vigil.session import new_run_dir

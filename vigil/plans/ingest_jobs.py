@@ -10,7 +10,7 @@ from vigil.functions import rules
 from vigil.functions.periods import normalise
 from vigil.operators import ingest as I
 from vigil.operators import reports as R
-from vigil.plans.common import DEFAULT_DAY, DEFAULT_END, DEFAULT_START, ingest, pick
+from vigil.plans.common import DEFAULT_END, DEFAULT_START, ingest, pick
 from vigil.sources import tables
 
 
