@@ -110,16 +110,22 @@ def test_empty_report_gives_header_only_file(spark):
     assert len(docs[1].findall(".//ss:Table/ss:Row", NS)) == 2
 
 
-def test_csv_round_trip(spark):
+def test_csv_round_trip(spark, monkeypatch):
     out = tempfile.mkdtemp(prefix="vigil-csv-")
-    rows = spark.createDataFrame([("b", 'with "quote", comma', 2), ("a", "line\nbreak", 1), ("c", None, 3)],
-                                 "k string, text string, n long")
-    returned = E.export_csv(rows, f"{out}/r.csv", [F.col("k")]).collect()
-    assert [r["k"] for r in sorted(returned, key=lambda r: r["line"])] == ["a", "b", "c"]
-    parsed = []
-    for f in sorted(glob.glob(f"{out}/r.csv/part-*.csv")):
-        with open(f, newline="", encoding="utf-8") as fh:
-            reader = csv.reader(fh)
-            assert next(reader) == ["k", "text", "n"]
-            parsed += list(reader)
-    assert parsed == [["a", "line\nbreak", "1"], ["b", 'with "quote", comma', "2"], ["c", "", "3"]]
+    monkeypatch.setattr(E, "PART_ROWS", 2)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    data = [("b", 'with "quote", comma', 2), ("a", "line\nbreak", 1), ("c", None, 3), ("d", "", 4), ("e", "  padded ", 5)]
+    rows = spark.createDataFrame(data, "k string, text string, n long")
+    returned = E.export_csv(rows, f"{out}/r.csv", [F.col("k")]).orderBy("line").collect()
+    expected = [(k, text, str(n)) for k, text, n in sorted(data)]
+    assert [tuple(r) for r in returned] == [(i, *row) for i, row in enumerate(expected, 1)]
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = [open(f, newline="", encoding="utf-8").read() for f in sorted(glob.glob(f"{out}/r.csv/part-*"))]
+    assert len([p for p in parts if p]) > 1
+    parsed = list(csv.reader("".join(parts).splitlines(keepends=True)))
+    assert parsed == [["k", "text", "n"]] + [[v or "" for v in row] for row in expected]
+
+
+def test_csv_without_rows_is_a_header(spark, tmp_path):
+    rows = spark.createDataFrame([], "k string, n long")
+    assert E.export_csv(rows, f"{tmp_path}/r.csv", [F.col("k")]).collect() == []

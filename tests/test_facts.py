@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from builders import batches_df, envelope, hit, response
-from vigil.operators.facts import current_rows, read_facts, read_or_empty, write_facts
+from vigil.operators.facts import Facts, current_rows, read_facts, read_or_empty, replace_days, write_facts
 from vigil.plans.lifecycle_jobs import ingest_batches
 
 
@@ -49,3 +49,23 @@ def test_only_a_missing_table_counts_as_nothing_stored(spark, tmp_path):
     (tmp_path / "broken" / "part-0.parquet").write_text("made up for the test: not a Parquet file")
     with pytest.raises(Exception):
         read_or_empty(spark, f"{tmp_path}/broken", "id long").count()
+
+
+def test_replaced_days_leave_the_others_and_later_loads(spark, tmp_path):
+    out = str(tmp_path)
+    one_hit = response([hit()])
+    late = envelope(one_hit, out_ts="2025-03-11T10:00:01.000")
+    # Made-up batches: day 10 keeps one of its two results, day 11 is left as it is, day 12 goes whole.
+    ingest_batches(batches_df(spark, [(1, [envelope(one_hit), late, envelope(one_hit, out_ts="2025-03-12T10:00:01.000")]),
+                                      (2, [envelope(one_hit)])]), out)
+    stored = read_facts(spark, f"{out}/facts")
+    kept = Facts(*(df.filter("date = '2025-03-10' and batch_id = 2") for df in (stored.results, stored.hits, stored.matches)))
+    days = spark.sql("select explode(array(date'2025-03-10', date'2025-03-12')) as date")
+    files = set((tmp_path / "facts" / "results" / "date=2025-03-11").rglob("*.parquet"))
+    replace_days(kept, days, f"{out}/facts")
+    rows = _stored(spark, out)
+    assert rows["results"] == rows["hits"] == rows["matches"] == [("1:2", "2025-03-11"), ("2:1", "2025-03-10")]
+    assert set((tmp_path / "facts" / "results" / "date=2025-03-11").rglob("*.parquet")) == files
+
+    ingest_batches(batches_df(spark, [(2, [envelope(), envelope()])]), out)
+    assert _stored(spark, out)["results"] == [("1:2", "2025-03-11"), ("2:1", "2025-03-10"), ("2:2", "2025-03-10")]

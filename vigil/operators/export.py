@@ -163,20 +163,40 @@ def read_workbooks(spark: SparkSession, path: str, fields: Sequence[Field], shee
     return rows.filter("fixed is null").select(*file, "line", F.transform(cells, unescape).alias("cells"))
 
 
+def _csv_line(values: Sequence[Column]) -> Column:
+    """One CSV record: null as an empty field, '' and fields with commas, quotes or line breaks in quotes."""
+    quoted = [F.when(v.rlike(r'[",\r\n]|^$'), F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(
+        F.coalesce(v, F.lit(""))) for v in values]
+    return F.concat_ws(",", *quoted)
+
+
 def export_csv(rows: DataFrame, path: str, order: Sequence[Column]) -> DataFrame:
-    """Write rows as CSV with a header line, in order; returns the rows as text with line numbers.
+    """Write rows as CSV in order, with one header line; returns the written rows, read back as text, with line numbers.
 
-    Each output part holds one contiguous range of lines and carries its
-    own header, so every part is a valid CSV on its own.
+    The file is a folder of parts that follow each other by name; the first one begins with the header.
     """
+    spark, names = rows.sparkSession, rows.columns
     numbered = with_row_number(rows, list(order), "line")
-    text_cols = [F.col(c).cast("string").alias(c) for c in rows.columns]
-    out = numbered.select("line", *text_cols)
-    (out.repartitionByRange("line").sortWithinPartitions("line").drop("line")
-     .write.mode("overwrite").option("header", True).option("nullValue", "").option("emptyValue", '""')
-     .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(path))
-    return out
+    header = spark.range(1).select(F.lit(0).cast("bigint").alias("line"), _csv_line([F.lit(c) for c in names]).alias("text"))
+    data = numbered.select("line", _csv_line([F.col(c).cast("string") for c in names]).alias("text"))
+    part = F.floor((F.greatest("line", F.lit(1)) - 1) / PART_ROWS)
+    (header.unionByName(data).repartitionByRange(part).sortWithinPartitions("line").select("text")
+     .write.mode("overwrite").text(path))
+    return read_csv(spark, path, names)
+
+
+def read_csv(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """The rows of a CSV export as text, with line numbers from 1; ValueError if its header isn't `names`."""
+    # The text for null can't be part of a file, so that '' in quotes stays apart from an empty field.
+    columns = [f"c{i}" for i in range(len(names))]
+    read = spark.read.schema(", ".join(f"{c} string" for c in columns)).csv(
+        path, multiLine=True, escape='"', nullValue="\0", emptyValue="", maxCharsPerColumn=-1)
+    placed = read.select("*", F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_id"))
+    lines = with_row_number(placed, [F.col("_file"), F.col("_id")], "line").withColumn("line", F.col("line") - 1)
+    first = lines.filter("line = 0").select(*columns).head()
+    if first is None or list(first) != list(names):
+        raise ValueError(f"the file does not begin with the header {list(names)}")
+    return lines.filter("line > 0").select("line", *(F.col(c).alias(n) for c, n in zip(columns, names)))
 
 
 # Column captions of the exported reports.

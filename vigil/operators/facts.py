@@ -8,6 +8,10 @@ exactly that batch's rows, also on days that its new copy no longer has, and
 the rows of a run that failed half-way are never seen. A load can hold several
 copies of a batch, told apart by the time they arrived; the last one counts.
 
+Retention replaces whole days: what is left of them is written as a load that
+lists these days instead of batches. From then on readers ignore older rows
+of these days, and the other days are neither read nor written.
+
 Stream micro-batches are partitioned by their own batch id instead and
 replace it when they are run again. Children are written before parents
 (matches, hits, results). Reports read with a filter on `date`, which prunes
@@ -100,27 +104,50 @@ def finish_load(batches: DataFrame, root: str, load_id: int) -> None:
     batches.select(*columns).distinct().write.mode("overwrite").parquet(f"{root}/loads/load_id={load_id}")
 
 
+def replace_days(kept: Facts, days: DataFrame, root: str) -> None:
+    """Let `kept` stand for all that is stored on `days` (column date), which may be nothing.
+
+    `kept` holds rows of these days alone and may be read from the same tables.
+    """
+    load_id = new_load_id()
+    write_facts(kept.in_load(load_id), root)
+    days.select(F.col("date").alias("day")).distinct().write.mode("overwrite").parquet(f"{root}/loads/load_id={load_id}")
+
+
+def _loads(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(f"batch_id bigint, day date, {LOAD_COLUMNS}").parquet(f"{root}/loads")
+
+
 def finished_loads(spark: SparkSession, root: str) -> DataFrame:
-    """(batch_id, copy, load_id) of every finished load."""
-    return spark.read.schema(f"batch_id bigint, {LOAD_COLUMNS}").parquet(f"{root}/loads")
+    """(batch_id, copy, load_id) of every finished load of batches."""
+    return _loads(spark, root).filter("day is null").drop("day")
 
 
-def all_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Rows of one stored table from every finished load, replaced copies of batches included."""
+def _rows_of(spark: SparkSession, root: str, name: str, loads: DataFrame) -> DataFrame:
     rows = spark.read.schema(f"{SCHEMAS[name]}, {LOAD_COLUMNS}").parquet(f"{root}/{name}")
-    return rows.join(finished_loads(spark, root).select("load_id").distinct(), "load_id", "left_semi")
+    return rows.join(loads.select("load_id").distinct(), "load_id", "left_semi")
+
+
+def all_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Rows of one stored table as every finished load of batches wrote them, replaced ones included."""
+    return _rows_of(spark, root, name, finished_loads(spark, root))
 
 
 def current_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Rows of one stored table, each batch from the latest finished load that lists it.
 
-    Only the ids of batches loaded more than once are compared with the rows.
+    Only the ids of batches loaded more than once and the days replaced as a whole are compared with the rows.
     """
     newest = F.max(F.struct("load_id", "copy")).alias("latest")
     reloaded = finished_loads(spark, root).groupBy("batch_id").agg(newest, F.count("*").alias("copies")).filter(
         "copies > 1").select(F.col("batch_id").alias("reloaded_id"), "latest")
     replaced = (F.col("batch_id") == F.col("reloaded_id")) & (F.struct("load_id", "copy") < F.col("latest"))
-    return all_rows(spark, root, name).join(reloaded, replaced, "left_anti").drop("copy")
+    loads = _loads(spark, root)
+    rows = _rows_of(spark, root, name, loads).join(reloaded, replaced, "left_anti").drop("copy")
+    if "date" not in rows.columns:
+        return rows
+    days = loads.filter("day is not null").groupBy("day").agg(F.max("load_id").alias("since"))
+    return rows.join(days, (F.col("date") == F.col("day")) & (F.col("load_id") < F.col("since")), "left_anti")
 
 
 def read_facts(spark: SparkSession, root: str) -> Facts:

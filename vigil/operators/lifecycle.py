@@ -1,9 +1,9 @@
 """Retention and clean-up over the fact and report tables.
 
 Each job is a pure function from the current tables to (report, new
-tables). The new tables are written as a new version by the caller; no job
-deletes files, so a failed run leaves the previous version intact and a
-rerun converges to the same output.
+tables). The caller stores what is left of the days in the report; no job
+deletes files, so a failed run leaves the store as it was and a rerun
+converges to the same output.
 """
 
 from __future__ import annotations

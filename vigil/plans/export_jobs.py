@@ -185,12 +185,11 @@ CSV_REPORTS = {
 
 
 def export_csv(spark: SparkSession, root: str, report: str = "report_list_totals") -> DataFrame:
-    """Write a report as CSV with a header line; returns its rows as text with line numbers."""
+    """Write a report as CSV with a header line; returns the rows of the written file as text with line numbers."""
     out_dir = new_run_dir(spark, "export-csv")
     code, build = CSV_REPORTS[report]
     rows = build(ingest(spark, root))
     order = [F.col(c) for c in E.SHEETS[code][2]] or [F.col(rows.columns[0])]
     if code == "figurants":
         order = [F.col("total").desc(), *order]
-    out = E.export_csv(rows, f"{out_dir}/{code}.csv", order)
-    return out.checkpoint(eager=True).orderBy("line")
+    return E.export_csv(rows, f"{out_dir}/{code}.csv", order).orderBy("line")

@@ -25,7 +25,7 @@ from vigil.operators import lifecycle as L
 from vigil.operators import materialize as M
 from vigil.operators import nights as N
 from vigil.operators.facts import (
-    Facts, current_rows, finish_load, new_load_id, read_facts, rewrite_days, write_dead_letters, write_facts,
+    Facts, current_rows, finish_load, new_load_id, read_facts, replace_days, rewrite_days, write_dead_letters, write_facts,
 )
 from vigil.operators.report_store import ReportStore, keep_up, refresh_list_totals, write_run_files
 from vigil.plans.common import DEFAULT_AS_OF, DEFAULT_END, DEFAULT_LAST_DAY, DEFAULT_START, ingest
@@ -189,11 +189,10 @@ def daily_inventory(spark: SparkSession, root: str, as_of=DEFAULT_LAST_DAY + dt.
     return L.daily_inventory(Facts(ing.results, ing.hits, ing.matches), as_of, days)
 
 
-def _write_version(facts: Facts, path: str) -> None:
-    """Store facts as a new version of the tables, in one load."""
-    load_id = new_load_id()
-    write_facts(facts.in_load(load_id), path)
-    finish_load(facts.results, path, load_id)
+def _replace_days(report: DataFrame, kept: Facts, root: str) -> None:
+    """Store what is kept of the days in the report; all other days stay as they are."""
+    days = report.select("date").distinct()
+    replace_days(Facts(*(df.join(days, "date", "left_semi") for df in (kept.results, kept.hits, kept.matches))), days, root)
 
 
 def purge_empty_results(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 14) -> DataFrame:
@@ -202,8 +201,9 @@ def purge_empty_results(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, day
     ingest_to(spark, root, out_dir)
     report, kept = L.purge_empty(read_facts(spark, f"{out_dir}/facts"), as_of, days)
     report.write.mode("overwrite").parquet(f"{out_dir}/purge_report")
-    _write_version(kept, f"{out_dir}/facts_after_purge")
-    return spark.read.parquet(f"{out_dir}/purge_report").orderBy("date")
+    report = spark.read.parquet(f"{out_dir}/purge_report")
+    _replace_days(report, kept, f"{out_dir}/facts")
+    return report.orderBy("date")
 
 
 def expire_old_days(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 365) -> DataFrame:
@@ -212,9 +212,10 @@ def expire_old_days(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: i
     ingest_to(spark, root, out_dir)
     report, kept = L.expire_days(read_facts(spark, f"{out_dir}/facts"), as_of, days)
     report.write.mode("overwrite").parquet(f"{out_dir}/expired_days")
-    _write_version(kept, f"{out_dir}/facts_after_expiry")
+    report = spark.read.parquet(f"{out_dir}/expired_days")
+    _replace_days(report, kept, f"{out_dir}/facts")
     order = F.when(F.col("table_name") == "matches", 0).when(F.col("table_name") == "hits", 1).otherwise(2)
-    return spark.read.parquet(f"{out_dir}/expired_days").orderBy(order, "date")
+    return report.orderBy(order, "date")
 
 
 def expire_old_reports(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vigil.operators import exclusions as X
 from vigil.operators import reports as R
 from vigil.operators import review as V
 from vigil.plans.common import DEFAULT_AS_OF, DEFAULT_DAY, DEFAULT_END, DEFAULT_START, ingest, pick
@@ -150,3 +151,8 @@ def top_subjects(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, k: int = 1
 def rule_impact(spark: SparkSession, root: str) -> DataFrame:
     """Payments whose decision rests on one bypass rule or exclusion list, per rule."""
     return R.rule_impact(ingest(spark, root).accepted)
+
+
+def plan_exclusions(spark: SparkSession, root: str, target: float = 0.5) -> DataFrame:
+    """Subjects to exclude, in order, until at most `target` of the payments in review still need it."""
+    return X.plan_exclusions(ingest(spark, root).accepted, target).orderBy("step")
