@@ -10,7 +10,7 @@ import pytest
 
 import corpus_pipeline
 from vigil.llm.html_text import Page, extract_text
-from vigil.llm.mixing import mix_sources, mixed_documents, target_sizes
+from vigil.llm.mixing import draw_counts, mix_sources, mixed_documents, mixed_shards, target_sizes
 from vigil.llm.neighbours import hilbert_keys, nearest_vectors
 from vigil.llm.packing import pack_sequences, plan_packing
 from vigil.llm.quality import fit_quality, judge_quality
@@ -74,6 +74,23 @@ def test_mixture(documents):
     assert sum(len(r.text.split()) for r in texts.collect()) == mix_sources(unique, block=16).agg({"taken": "sum"}).head()[0]
 
 
+def test_shards_of_the_mixture_draw_their_sources(documents):
+    counts = draw_counts([1000, 0, 50, 3000], 7, seed=1)
+    assert counts.sum(axis=0).tolist() == [1000, 0, 50, 3000]
+    assert counts.sum(axis=1).max() - counts.sum(axis=1).min() <= 1
+    assert len({tuple(row) for row in counts.tolist()}) == 7  # every shard has a draw of its own
+    assert draw_counts([], 3, seed=1).shape == (3, 0)
+
+    pieces = mixed_shards(documents, block=16, shards=5).toPandas()
+    slots = pieces.drop_duplicates(["source", "slot"]).groupby("shard").size()
+    assert len(slots) == 5 and slots.max() - slots.min() <= 1
+    mixed = mix_sources(documents, block=16, shards=5).toPandas()
+    assert (pieces["end"] - pieces["begin"]).sum() == mixed["taken"].sum()
+    for doc_id, held in pieces.groupby("doc_id")["shard"]:
+        assert set(held) == {shard for row in mixed.loc[mixed["doc_id"] == doc_id, "shards"] for shard in row}
+    assert mixed_shards(documents.limit(0)).count() == 0
+
+
 def test_mixture_tells_rows_apart_without_ids(spark):
     rows = [(i % 2 or None, " ".join(f"w{i}x{j}" for j in range(5 * i)), "en", "web") for i in range(40)] + [(7, text, "en", "web") for text in ("", " ", None)]
     docs = spark.createDataFrame(rows, SCHEMA)

@@ -1,8 +1,9 @@
 """Mixing sources to target weights.
 
 The words of each source are one long stream, cut into blocks of fixed length.
-Every output shard draws how many blocks it takes of each source from a
-multinomial, and the slots of a source walk through a pseudorandom permutation
+Every output shard has the same number of slots and draws from a multinomial how
+many of them each source fills. What one shard takes is no longer open to the next,
+so all shards together meet the targets. The slots of a source walk through a pseudorandom permutation
 of its blocks, anew for each pass. Slots and blocks then meet by block number.
 """
 
@@ -96,11 +97,28 @@ def plan_mixture(sized: DataFrame, weights: Callable[[list[str | None]], list[fl
     return plan
 
 
+def draw_counts(slots: list[int], shards: int, seed: int) -> np.ndarray:
+    """How many slots each source (column) fills in each shard (row).
+
+    The shards differ by one slot at most, and the columns add up to `slots`. A shard draws by the
+    shares of the slots still open; what a source can't fill any more is drawn again from the others.
+    """
+    rng, left = np.random.default_rng(seed), np.array(slots, np.int64)
+    counts = np.zeros((shards, len(slots)), np.int64)
+    for shard in range(shards):
+        free = int(left.sum()) // (shards - shard)
+        while free:
+            drawn = np.minimum(rng.multinomial(free, left / left.sum()), left)
+            counts[shard] += drawn
+            left -= drawn
+            free -= int(drawn.sum())
+    return counts
+
+
 def draw_slots(spark, plan: list[SourceShare], shards: int, seed: int) -> DataFrame:
     """Every slot of the mixture: source_id, shard, slot and the block that fills it."""
-    ranges = []
-    for share in plan:
-        many = np.random.default_rng([seed, share.source_id]).multinomial(share.slots, np.full(shards, 1 / shards))
+    counts, ranges = draw_counts([share.slots for share in plan], shards, seed), []
+    for share, many in zip(plan, counts.T):
         ends = np.cumsum(many)
         ranges += [(share.source_id, shard, int(b - n), int(b), share.blocks) for shard, (n, b) in enumerate(zip(many, ends)) if n]
     rows = spark.createDataFrame(ranges or [(0, 0, 0, 0, 1)], "source_id int, shard int, first long, last long, blocks long")
@@ -118,21 +136,17 @@ def draw_slots(spark, plan: list[SourceShare], shards: int, seed: int) -> DataFr
     return rows.mapInArrow(fill, "source_id int, shard int, slot long, block long")
 
 
-def mix_rows(
+def place_blocks(
     rows: DataFrame,
     weights: Callable[[list[str | None]], list[float]] = rotating_weights,
     most: float = 3.0,
     block: int = 128,
     shards: int = 64,
     seed: int = 7,
-) -> DataFrame:
-    """How often the mixture takes each stretch of every numbered document (_row, doc_id, source, text).
+) -> tuple[DataFrame, DataFrame]:
+    """The two sides of a mixture: stretches of numbered documents by source_id and block, and the slots that take the blocks.
 
-    Returns _row, doc_id, size, source_size, target, taken (words, repeats counted) and
-    spans: word ranges [begin, end) with the number of times they are taken. A
-    document without words (or with a null text) has none; a null source is a source like others.
-    Repeated rows are documents of their own, no rows give no rows, and a
-    rerun over the same rows takes the same words.
+    A stretch is the part [begin, end) of a document's words that lies in the block; a document without words has one in block -1.
     """
     spark, sized = rows.sparkSession, stored(sized_documents(rows), "sizes")
     plan = plan_mixture(sized, weights, block, most)
@@ -142,17 +156,43 @@ def mix_rows(
     stretches = placed.withColumn("block", F.explode(F.when(F.col("size") > 0, F.sequence(first, last)).otherwise(F.array(F.lit(-1).cast("long")))))
     begin = F.greatest(F.lit(0), F.col("block") * block - F.col("position"))
     end = F.least(F.col("size"), (F.col("block") + 1) * block - F.col("position"))
+    return stretches.withColumns({"begin": begin, "end": end}), draw_slots(spark, plan, shards, seed)
+
+
+def mix_rows(rows: DataFrame, **options) -> DataFrame:
+    """How often the mixture takes each stretch of every numbered document (_row, doc_id, source, text).
+
+    Returns _row, doc_id, size, source_size, target, taken (words, repeats counted),
+    spans: word ranges [begin, end) with the number of times they are taken, and shards: the output shards that hold any of them. A
+    document without words (or with a null text) has none; a null source is a source like others.
+    Repeated rows are documents of their own, no rows give no rows, and a
+    rerun over the same rows takes the same words. For the options see place_blocks.
+    """
+    stretches, slots = place_blocks(rows, **options)
     # Slots grow with the corpus, but Spark judges them by the few ranges they come from and would broadcast them.
-    takes = draw_slots(spark, plan, shards, seed).groupBy("source_id", "block").agg(F.count("*").alias("times")).hint("merge")
-    span = F.struct(begin.alias("begin"), end.alias("end"), F.col("times"))
+    takes = slots.groupBy("source_id", "block").agg(F.count("*").alias("times"), F.collect_list("shard").alias("held")).hint("merge")
+    span = F.struct("begin", "end", "times")
     return (
         stretches.join(takes, ["source_id", "block"], "left")
         .groupBy("_row", "doc_id", "source_id", "position", "size", "source_size", "target")
-        .agg(F.coalesce(F.sum((end - begin) * F.col("times")), F.lit(0)).alias("taken"), F.sort_array(F.collect_list(F.when(F.col("times") > 0, span))).alias("spans"))
-        .select("_row", "doc_id", "size", "source_size", "target", "taken", "spans")
+        .agg(
+            F.coalesce(F.sum((F.col("end") - F.col("begin")) * F.col("times")), F.lit(0)).alias("taken"),
+            F.sort_array(F.collect_list(F.when(F.col("times") > 0, span))).alias("spans"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("held")))).alias("shards"),
+        )
+        .select("_row", "doc_id", "size", "source_size", "target", "taken", "spans", "shards")
     )
 
 
+def mixed_shards(docs: DataFrame, **options) -> DataFrame:
+    """What each output shard holds: shard, source, slot, doc_id and the word range [begin, end) that lies in the slot's block.
+
+    A block that is taken several times has a row for each. No documents, or none with words, give no rows.
+    """
+    stretches, slots = place_blocks(numbered(docs), **options)
+    return stretches.join(slots.hint("merge"), ["source_id", "block"]).select("shard", "source", "slot", "doc_id", "begin", "end")
+
+
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """What mix_rows says of each row of `docs` (doc_id, source, text), one row for each, without the numbers."""
     return mix_rows(numbered(docs), **options).drop("_row")
