@@ -21,6 +21,7 @@ from vigil.llm.kernels import blocks, mix, words
 from vigil.llm.storage import own_names, running_total, stored
 
 SLOTS_PER_TASK_ROW = 1 << 16
+SLOTS_PER_TASK = 1 << 19
 
 
 class SourceShare(NamedTuple):
@@ -122,7 +123,9 @@ def draw_slots(spark, plan: list[SourceShare], shards: int, seed: int) -> DataFr
         ends = np.cumsum(many)
         ranges += [(share.source_id, shard, int(b - n), int(b), share.blocks) for shard, (n, b) in enumerate(zip(many, ends)) if n]
     rows = spark.createDataFrame(ranges or [(0, 0, 0, 0, 1)], "source_id int, shard int, first long, last long, blocks long")
-    rows = rows.where("last > first").withColumn("first", F.explode(F.sequence("first", F.col("last") - 1, F.lit(SLOTS_PER_TASK_ROW)))).repartition("source_id", "first")
+    rows = rows.where("last > first").withColumn("first", F.explode(F.sequence("first", F.col("last") - 1, F.lit(SLOTS_PER_TASK_ROW))))
+    # The ranges are tiny next to the slots they become, so Spark would put them all in one task if it chose the number.
+    rows = rows.repartition(1 + int(counts.sum()) // SLOTS_PER_TASK, "source_id", "first")
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
