@@ -6,11 +6,14 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from vigil.llm import fill_middle
+from vigil.llm import fill_middle, packing
 from vigil.llm.bpe_automaton import TokenAutomaton, decode_ids, encode_texts
 from vigil.llm.fill_middle import fill_in_middle, restore_texts
+from vigil.llm.kernels import blocks
+from vigil.llm.queries import word_tokenizer
 
 SCHEMA = "doc_id long, text string, form string, output string, ids string"
 
@@ -99,3 +102,15 @@ def test_automaton_refuses_ambiguous_merges():
         TokenAutomaton({"a": 0, "aa": 1, "aaa": 2}, [("a", "a"), ("a", "aa"), ("aa", "a")])
     with pytest.raises(ValueError, match="before its parts"):
         TokenAutomaton({"a": 0, "aa": 1, "aaa": 2}, [("aa", "a"), ("a", "a")])
+
+
+def test_known_words_take_sixteen_bytes_each(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 300)
+    tokenizer = packing.WordTokenizer(word_tokenizer())
+    # Made-up texts with more different words than are remembered.
+    texts = [" ".join(f"word{i * n % 211} {chr(97 + i % 26) * n}" for i in range(60)) for n in range(1, 12)]
+    for text in texts:
+        (block,) = blocks(iter([pa.record_batch({"text": [text]})]))
+        ids, _ = tokenizer(block)
+        assert ids.tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+        assert tokenizer.known.nbytes + tokenizer.place.nbytes == 16 * (len(tokenizer.first) - 1)

@@ -139,11 +139,12 @@ class AutomatonTokenizer(WordTokenizer):
             ids += self.automaton.encode([*word[:-1], word[-1] + self.suffix])
         return ids
 
-    def _learn(self, digests: list[int], new: list[str]) -> None:
+    def _learn(self, new: list[str]) -> np.ndarray:
         encoded = [np.array(self._encode(word), np.uint32) for word in new]
-        self.place.update((digest, n) for n, digest in enumerate(digests, len(self.first) - 1))
+        places = np.arange(len(new)) + len(self.first) - 1
         self.ids = np.concatenate((self.ids, *encoded))
         self.first = np.concatenate((self.first, self.first[-1] + np.cumsum([len(x) for x in encoded], dtype=np.int64)))
+        return places
 
 
 @lru_cache(maxsize=1)

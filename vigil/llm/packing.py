@@ -56,7 +56,9 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.place: dict[int, int] = {}
+        # Digests of the known words in order, and the place of each one's ids; arrays take a tenth of a dictionary's memory.
+        self.known = np.zeros(0, np.int64)
+        self.place = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
         self.first = np.zeros(1, np.int64)
 
@@ -74,8 +76,8 @@ class WordTokenizer:
         starts[found.start] = ends[found.end] = True
         return data, np.flatnonzero(starts[:-1]), np.flatnonzero(ends)
 
-    def _learn(self, digests: list[int], new: list[str]) -> None:
-        """Encode words met for the first time; together where each is one run of letters, else one by one."""
+    def _learn(self, new: list[str]) -> np.ndarray:
+        """Encode words met for the first time and return their places; together where each is one run of letters, else one by one."""
         joined = [i for i, w in enumerate(new) if w.isalpha() and w.lower().isalpha()]
         letters = np.array(self.tokenizer.encode(" ".join(new[i] for i in joined), add_special_tokens=False).ids, np.uint32)
         ends = np.flatnonzero(self.ends[letters]) + 1
@@ -85,9 +87,11 @@ class WordTokenizer:
         single = [i for i in range(len(new)) if i not in known]
         others = [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch([new[i] for i in single], add_special_tokens=False)]
         lengths = np.concatenate((np.diff(ends, prepend=0), [len(x) for x in others])).astype(np.int64)
-        self.place.update((digests[i], n) for n, i in enumerate([*joined, *single], len(self.first) - 1))
+        places = np.empty(len(new), np.int64)
+        places[[*joined, *single]] = np.arange(len(new)) + len(self.first) - 1
         self.ids = np.concatenate((self.ids, letters, *others))
         self.first = np.concatenate((self.first, self.first[-1] + np.cumsum(lengths)))
+        return places
 
     def __call__(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts end to end, and where each text begins."""
@@ -96,13 +100,15 @@ class WordTokenizer:
             return np.zeros(0, np.uint32), np.zeros(len(block.offsets), np.int64)
         digest = SpanHash(data)(start, end).view(np.int64)
         unique, where, inverse = np.unique(digest, return_index=True, return_inverse=True)
-        if len(self.place) > KNOWN_WORDS:
+        if len(self.known) > KNOWN_WORDS:
             self._forget()
-        new = [i for i, x in enumerate(unique.tolist()) if x not in self.place]
-        if new:
+        new = np.flatnonzero(~np.isin(unique, self.known, assume_unique=True))
+        if len(new):
             raw, at = data.tobytes(), where[new]
-            self._learn(unique[new].tolist(), [raw[a:b].decode() for a, b in zip(start[at].tolist(), end[at].tolist())])
-        place = np.array([self.place[x] for x in unique.tolist()])[inverse]
+            places = self._learn([raw[a:b].decode() for a, b in zip(start[at].tolist(), end[at].tolist())])
+            before = np.searchsorted(self.known, unique[new])
+            self.known, self.place = np.insert(self.known, before, unique[new]), np.insert(self.place, before, places)
+        place = self.place[np.searchsorted(self.known, unique)][inverse]
         counts = self.first[place + 1] - self.first[place]
         begins = np.concatenate(([0], np.cumsum(counts)))
         ids = self.ids[np.repeat(self.first[place] - begins[:-1], counts) + np.arange(begins[-1])]
