@@ -83,7 +83,8 @@ def report_rows(code: str, requests: DataFrame, results: DataFrame, hits: DataFr
     if code == "review":
         wanted_days = _maybe_broadcast(days.select("date").distinct())
         res = results.join(wanted_days, "date", "left_semi")
-        review = V.report_review(res, hits, matches, None, extra=True)
+        # The rows of a day meet before they are dealt to its runs, so a run gets few files and no row moves once per run.
+        review = V.report_review(res, hits, matches, None, extra=True).hint("rebalance", "date")
         rows = review.join(days, "date").filter(F.col("rn") == 1)
         keep = (F.col("resolution") == "all") | (
             F.col("resolution").isin("allow", "review", "deny") & (F.col("transaction_resolution") == F.col("resolution")))
@@ -134,6 +135,8 @@ def materialize(requests: DataFrame, results: DataFrame, hits: DataFrame, matche
             continue
         rows = report_rows(code, requests, results, hits, matches)
         path = f"{out_dir}/report_rows/{code}/load_id={load_id}"
+        if code != "review":
+            rows = rows.hint("rebalance", "run_id")
         rows.write.mode("overwrite").partitionBy("run_id").parquet(path)
         # The schema is given because a report without rows leaves no files to infer it from.
         stored = spark.read.schema(rows.schema).parquet(path).groupBy("run_id").agg(F.count(F.lit(1)).cast("bigint").alias("stored_rows"))
