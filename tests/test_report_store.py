@@ -100,6 +100,20 @@ def test_reports_made_again_replace_rows_and_files_also_by_none(spark, types, fa
         assert [r["data_rows"] for r in recorded_files(spark, str(tmp_path)).orderBy("run_id").collect()] == counts
 
 
+def test_runs_of_one_report_share_its_rendering_and_have_files_of_their_own(spark, types, facts, tmp_path, monkeypatch):
+    rendered, render = [], E.render_lines
+    monkeypatch.setattr(E, "COPIES_PER_TASK", 2)
+    monkeypatch.setattr(E, "render_lines", lambda rows, *how: rendered.append(rows.count()) or render(rows, *how))
+    runs = spark.createDataFrame([*(run(i) for i in range(1, 6)), run(6, start="2025-03-11", end="2025-03-12")], RUNS)
+    records = write_run_files(M.requests_of(runs, types, AS_OF), facts, str(tmp_path)).collect()
+    assert rendered == [3]
+    assert sorted((r["run_id"], r["data_rows"]) for r in records) == [(1, 2), (2, 2), (3, 2), (4, 2), (5, 2), (6, 1)]
+    for r in records:
+        (part,) = glob.glob(f"{tmp_path}/files/*/*/run_id={r['run_id']}/file_number=1/part=0/part-*")
+        text = open(part, "rb").read()
+        assert len(text) == r["size_bytes"] and len(ET.fromstring(text).findall(".//ss:Table/ss:Row", READ)) == r["data_rows"] + 2
+
+
 def test_long_report_is_written_in_ordered_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(E, "PART_ROWS", 7)
     rows = spark.range(50).select(F.format_string("L%03d", "id").alias("list_code"))
