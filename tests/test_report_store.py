@@ -100,18 +100,33 @@ def test_reports_made_again_replace_rows_and_files_also_by_none(spark, types, fa
         assert [r["data_rows"] for r in recorded_files(spark, str(tmp_path)).orderBy("run_id").collect()] == counts
 
 
-def test_runs_of_one_report_share_its_rendering_and_have_files_of_their_own(spark, types, facts, tmp_path, monkeypatch):
+def test_runs_of_one_report_have_records_of_their_own_and_share_its_stored_file(spark, types, facts, tmp_path, monkeypatch):
     rendered, render = [], E.render_lines
-    monkeypatch.setattr(E, "COPIES_PER_TASK", 2)
     monkeypatch.setattr(E, "render_lines", lambda rows, *how: rendered.append(rows.count()) or render(rows, *how))
     runs = spark.createDataFrame([*(run(i) for i in range(1, 6)), run(6, start="2025-03-11", end="2025-03-12")], RUNS)
     records = write_run_files(M.requests_of(runs, types, AS_OF), facts, str(tmp_path)).collect()
     assert rendered == [3]
     assert sorted((r["run_id"], r["data_rows"]) for r in records) == [(1, 2), (2, 2), (3, 2), (4, 2), (5, 2), (6, 1)]
+    assert len({r["file_name"] for r in records}) == 6
     for r in records:
-        (part,) = glob.glob(f"{tmp_path}/files/*/*/run_id={r['run_id']}/file_number=1/part=0/part-*")
+        (part,) = glob.glob(f"{tmp_path}/{r['folder']}/part=0/part-*")
         text = open(part, "rb").read()
         assert len(text) == r["size_bytes"] and len(ET.fromstring(text).findall(".//ss:Table/ss:Row", READ)) == r["data_rows"] + 2
+    assert len(glob.glob(f"{tmp_path}/files/*/*/*/*/*/part-*")) == 2
+
+
+def test_review_and_subject_files_are_shared_by_what_they_hold(spark, types, facts, tmp_path):
+    lists = lambda *codes: json.dumps({"list_codes": codes})
+    runs = [run(1, kind=6), run(2, kind=6, end="2025-03-20"), run(3, kind=6, parameters='{"resolution": "all"}'), run(4, kind=6, start="2025-03-12", end="2025-03-11"),
+            run(5, kind=5), run(6, kind=5, parameters=lists()), run(7, kind=5, parameters=lists("A", "B")), run(8, kind=5, parameters=lists("B", "A", "B")),
+            run(9, kind=5, parameters=lists("B"))]
+    records = {r["run_id"]: r for r in write_run_files(M.requests_of(spark.createDataFrame(runs, RUNS), types, AS_OF), facts, str(tmp_path)).collect()}
+    groups = {}
+    for number, r in sorted(records.items()):
+        groups.setdefault(r["folder"], []).append(number)
+    assert sorted(groups.values()) == [[1, 2], [3], [4], [5, 6], [7, 8], [9]]
+    alone = write_run_files(M.requests_of(spark.createDataFrame([runs[1], runs[7]], RUNS), types, AS_OF), facts, f"{tmp_path}/alone").collect()
+    assert {r["run_id"]: (r["size_bytes"], r["data_rows"]) for r in alone} == {i: (records[i]["size_bytes"], records[i]["data_rows"]) for i in (2, 8)}
 
 
 def test_long_report_is_written_in_ordered_parts(spark, tmp_path, monkeypatch):
