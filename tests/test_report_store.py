@@ -81,6 +81,8 @@ def test_upkeep_removes_expired_runs_and_writes_missing_files_once(spark, types,
     assert found == expected | {7: ("unknown_type", 0, 0), 12: ("unknown_type", 0, 0), 8: ("removed", 2, 1), 9: ("skipped", 0, 0), 11: ("kept", 0, 0)}
     assert sorted(r["run_id"] for r in new.files.collect()) == [1, 2, 3, 4, 5, 6, 9, 10, 13, 77]
     assert sorted(r["run_id"] for r in new.list_totals.collect()) == [9, 77]
+    # Runs 3 and 13 ask for the same report.
+    assert len(glob.glob(f"{tmp_path}/first/files/*/*/run_id=*/file_number=*")) == 7
     for folder in glob.glob(f"{tmp_path}/first/files/*/*/run_id=*/file_number=*"):
         text = "".join(open(part, encoding="utf-8").read() for part in sorted(glob.glob(f"{folder}/part=*/part-*")))
         assert len(ET.fromstring(text).findall(".//ss:Table/ss:Row", READ)) >= 2
