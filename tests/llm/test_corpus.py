@@ -6,10 +6,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from vigil.llm import packing
 from vigil.llm.html_text import Page, extract_text
+from vigil.llm.kernels import blocks
 from vigil.llm.mixing import draw_counts, mix_sources, mixed_documents, mixed_shards, target_sizes
 from vigil.llm.neighbours import hilbert_keys, nearest_vectors
 from vigil.llm.packing import pack_sequences, plan_packing
@@ -171,3 +174,12 @@ def test_repeated_vectors_have_different_neighbours(spark):
     nearest = next(r.vec_id for r in once if (r.query_id, r.rank) == (0, 1))
     again = nearest_vectors(spark.createDataFrame(rows + [rows[0]] * 6 + [rows[nearest]] * 6, "vec_id long, embedding array<double>")).collect()
     assert len(once) == 10 and sorted(again) == sorted(once)
+
+
+def test_words_are_encoded_once_for_all_tasks_of_a_worker(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = pa.RecordBatch.from_pydict({"text": ["some words, some again", "It's 42 words"]})
+    encode = lambda: [x.tolist() for x in packing._tokenizer_of_worker(path)(next(blocks(iter([texts]))))]
+    first = encode()
+    monkeypatch.setattr(packing.WordTokenizer, "_learn", None)
+    assert encode() == first

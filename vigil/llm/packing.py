@@ -14,6 +14,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -41,7 +42,7 @@ class Share(NamedTuple):
 class WordTokenizer:
     """Token ids of whole blocks for a tokenizer that never joins across white space.
 
-    Each different word is encoded once per task.
+    Each different word is encoded once, for as long as it is remembered.
     """
 
     def __init__(self, path: str):
@@ -79,13 +80,13 @@ class WordTokenizer:
     def _learn(self, new: list[str]) -> np.ndarray:
         """Encode words met for the first time and return their places; together where each is one run of letters, else one by one."""
         joined = [i for i, w in enumerate(new) if w.isalpha() and w.lower().isalpha()]
-        letters = np.array(self.tokenizer.encode(" ".join(new[i] for i in joined), add_special_tokens=False).ids, np.uint32)
+        letters = np.array(self.tokenizer.encode_batch_fast([" ".join(new[i] for i in joined)], add_special_tokens=False)[0].ids, np.uint32)
         ends = np.flatnonzero(self.ends[letters]) + 1
         if len(ends) != len(joined):
             joined, letters, ends = [], letters[:0], ends[:0]
         known = set(joined)
         single = [i for i in range(len(new)) if i not in known]
-        others = [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch([new[i] for i in single], add_special_tokens=False)]
+        others = [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast([new[i] for i in single], add_special_tokens=False)]
         lengths = np.concatenate((np.diff(ends, prepend=0), [len(x) for x in others])).astype(np.int64)
         places = np.empty(len(new), np.int64)
         places[[*joined, *single]] = np.arange(len(new)) + len(self.first) - 1
@@ -115,6 +116,12 @@ class WordTokenizer:
         return ids, begins[np.searchsorted(start, block.offsets)]
 
 
+@lru_cache(maxsize=1)
+def _tokenizer_of_worker(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs in turn, so that each finds the words of those before it."""
+    return WordTokenizer(path)
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, with_ids: bool = False) -> DataFrame:
     """Every document as token ids followed by id 0, cut every `capacity` ids.
 
@@ -123,7 +130,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, with_ids: b
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordTokenizer(tokenizer)
+        encode = _tokenizer_of_worker(tokenizer)
         for block in blocks(batches):
             ids, begins = encode(block)
             out: list[tuple] = []
