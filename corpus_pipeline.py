@@ -19,6 +19,7 @@ from vigil.llm.packing import pack_sequences
 from vigil.llm.quality import fit_quality, keep_quality
 from vigil.llm.queries import word_tokenizer
 from vigil.llm.repeated_bytes import remove_repeated_bytes
+from vigil.llm.repeated_passages import remove_repeated_passages
 from vigil.llm.storage import discard, listing, stored
 from vigil.sources.tables import read_table
 
@@ -41,8 +42,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes or more that occur elsewhere too."""
-    return _counted(remove_repeated_bytes(docs))
+    """Cut strings of 400 bytes or more that occur elsewhere too, then all but the first copy of passages of 50 words or more."""
+    with listing(done := []):
+        rest = remove_repeated_bytes(docs)
+    rest = stored(rest, "without-repeated-bytes")
+    discard(spark, done)
+    return _counted(remove_repeated_passages(rest, window=50))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from collections import Counter
 
 import pytest
 
+from corpus_pipeline import drop_repeated_text
 from vigil.llm import repeated_passages
 from vigil.llm.repeated_bytes import remove_repeated_bytes, repeat_digests
-from vigil.llm.repeated_passages import passage_digests
+from vigil.llm.repeated_passages import passage_digests, remove_repeated_passages
 
 SCHEMA = "doc_id long, text string"
 
@@ -64,3 +65,21 @@ def test_empty_tables_and_repeated_rows(spark):
     assert repeat_digests(nothing).isEmpty() and passage_digests(nothing).isEmpty()
     rows = spark.createDataFrame([(1, "a" * 500, 7), (1, "a" * 500, 7), (2, "b", 8)], "doc_id long, text string, key int")
     assert [tuple(r) for r in remove_repeated_bytes(rows).collect()] == [(2, "b", 8)]
+
+
+def test_documents_keep_their_white_space_around_cut_passages(spark):
+    rows = [(i, text and text.replace(" a b", "\n a\tb")) for i, text in made_up_documents("ab", " ", 150)]
+    left = {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(rows, SCHEMA), 20).collect()}
+    digest = lambda text: hashlib.sha256(b" ".join((text or "").encode().split())).hexdigest()
+    found = {i: (removed, kept) for i, _, removed, kept in words_left(rows, 20)}
+    assert {i: digest(left.get(i)) for i in found} == {i: kept for i, (_, kept) in found.items()}
+    assert all(left[i] == text for i, text in rows if not found[i][0])
+
+
+def test_short_passages_of_many_words_stay_in_one_document_only(spark):
+    # Made-up texts; the passage has 60 words but fewer than 400 bytes.
+    passage = " ".join(f"p{i}" for i in range(60))
+    own = {i: (" ".join(f"{i}a{j}" for j in range(30)), " ".join(f"{i}b{j}" for j in range(30))) for i in (1, 2, 3)}
+    docs = spark.createDataFrame([(i, f"{a}\n{passage}\n{b}") for i, (a, b) in own.items()], SCHEMA)
+    left = {r.doc_id: r.text for r in drop_repeated_text(spark, docs, "").collect()}
+    assert left == {1: f"{own[1][0]}\n{passage}\n{own[1][1]}", **{i: "\n".join(own[i]) for i in (2, 3)}}

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.kernels import Block, SpanHash, Words, anchors, blocks, covered, signed, words
-from vigil.llm.storage import stored, text_key, with_company
+from vigil.llm.storage import own_names, stored, text_key, with_company
 
 PREFIX_WORDS = 6
 #: Most stretches of one prefix that a single task takes, and about how many it takes in all.
@@ -136,8 +136,11 @@ def find_passages(docs: DataFrame, window: int = 20) -> tuple[DataFrame, DataFra
     return suspects.select("key", "text"), again.unionByName(from_trees).unionByName(from_nodes)
 
 
-def cut_passages(texts: DataFrame, runs: DataFrame, window: int = 20) -> DataFrame:
-    """The words left of each text with repeated passages: key, n_removed and kept (words joined by one space)."""
+def cut_passages(texts: DataFrame, runs: DataFrame, window: int = 20, in_place: bool = False) -> DataFrame:
+    """What is left of each text with repeated passages: key, n_removed (words) and kept.
+
+    `kept` holds the words joined by one space, or with `in_place` the text as it stands around the passages.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -146,7 +149,12 @@ def cut_passages(texts: DataFrame, runs: DataFrame, window: int = 20) -> DataFra
             start = start + found.first[row]
             gone = covered(start, start + count - 1 + window, len(found.start))
             removed, kept = np.concatenate(([0], np.cumsum(gone))), []
-            for a, b in zip(found.first[:-1], found.first[1:]):
+            if in_place:
+                until = np.minimum(np.append(found.start, len(block.data))[start + count - 1 + window], block.offsets[row + 1])
+                stays = ~covered(found.start[start], until, len(block.data))
+                at, rest = np.concatenate(([0], np.cumsum(stays)))[block.offsets], block.data[stays].tobytes()
+                kept = [rest[a:b] for a, b in zip(at[:-1], at[1:])]
+            for a, b in () if in_place else zip(found.first[:-1], found.first[1:]):
                 left = np.flatnonzero(~gone[a:b]) + a
                 kept.append(b" ".join([raw[x:y] for x, y in zip(found.start[left].tolist(), found.end[left].tolist())]))
             yield _batch(key=block.rows.column("key"), n_removed=np.diff(removed[found.first]), kept=pa.array(kept, pa.binary()).cast(pa.string()))
@@ -155,6 +163,18 @@ def cut_passages(texts: DataFrame, runs: DataFrame, window: int = 20) -> DataFra
     return texts.join(listed, "key").mapInArrow(cut, "key long, n_removed long, kept string")
 
 
+@own_names
+def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
+    """The rows of `docs` without the passages of `window` words or more that also start earlier.
+
+    The earliest copy of a passage stays, and so does the white space of the rest.
+    Documents of which no word is left are dropped.
+    """
+    left = cut_passages(*find_passages(docs, window), window, in_place=True).select(F.col("key").alias("_cut_key"), F.col("kept").alias("_left"))
+    text = F.coalesce(F.col("_left"), F.col("text"))
+    return docs.join(left, text_key() == F.col("_cut_key"), "left").withColumn("text", text).where(F.col("_cut_key").isNull() | text.rlike(r"\S")).select(docs.columns)
+
+
 def passage_digests(docs: DataFrame, window: int = 20) -> DataFrame:
     """Per document: doc_id, n_words, n_removed and the SHA-256 of the words left, joined by one space.
 
