@@ -24,7 +24,7 @@ from vigil.llm.kernels import Block, SpanHash, Words, anchors, blocks, covered,
 from vigil.llm.storage import own_names, stored, text_key, with_company
 
 PREFIX_WORDS = 6
-#: Most stretches of one prefix that a single task takes, and about how many it takes in all.
+#: Most stretches of one prefix that a single task takes, and about how many it takes in all, for windows of 20 words.
 GROUP_STRETCHES, TASK_STRETCHES = 2_000, 20_000
 
 
@@ -126,7 +126,8 @@ def find_passages(docs: DataFrame, window: int = 20) -> tuple[DataFrame, DataFra
             begin, take = found.first[row] + start, pa.array(row)
             yield _batch(key=block.rows.column("key").take(take), doc_id=block.rows.column("doc_id").take(take), start=start, prefix=signed(spans(begin, begin + window)))
 
-    tasks = F.pmod("prefix", F.lit(growing.where("not deep").count() // TASK_STRETCHES + 1))
+    # A stretch has up to `window` suffixes of `window` words each, so a task's memory grows with the square.
+    tasks = F.pmod("prefix", F.lit(growing.where("not deep").count() * window**2 // (TASK_STRETCHES * 20**2) + 1))
     runs = "key long, start long, count long"
     shallow = open_texts.mapInArrow(cut, "key long, doc_id long, start long, count long, prefix long, text string")
     from_trees = shallow.groupBy(tasks.alias("task")).applyInArrow(subtree, runs)
